@@ -64,21 +64,23 @@ def to_date_ts(
 
     Accepts ``yyyy-MM-dd`` (when ``iso``) and ``d<sep>M<sep>yyyy`` for each
     separator in ``day_first_separators``, optionally followed by
-    ``' HH:mm:ss'``. Impossible dates such as 31/02/2024 give null.
+    ``' HH:mm:ss'``. Impossible dates such as 31/02/2024 give null. The
+    layout is recognised with one pattern per family and the numbers are
+    taken from a single split, which keeps the generated code small.
     """
     c = _col(c)
-    t = r"(?: (\d{1,2}):(\d{2}):(\d{2}))?" if with_time else "()()()"
-    parts = []
+    t = r"( [0-9]{1,2}:[0-9]{2}:[0-9]{2})?" if with_time else ""
+    parts = F.split(c, "[^0-9]+")
+    p = [F.get(parts, i) for i in range(6)]
+    choices = []
     if iso:
-        rx = rf"^(\d{{4}})-(\d{{1,2}})-(\d{{1,2}}){t}\z"
-        g = [F.regexp_extract(c, rx, i) for i in range(1, 7)]
-        parts.append(F.when(c.rlike(rx), _ts(g[0], g[1], g[2], g[3], g[4], g[5])))
+        rx = rf"^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}{t}\z"
+        choices.append(F.when(c.rlike(rx), _ts(p[0], p[1], p[2], p[3], p[4], p[5])))
     if day_first_separators:
-        seps = "".join("\\" + s for s in day_first_separators)
-        rx = rf"^(\d{{1,2}})([{seps}])(\d{{1,2}})\2(\d{{4}}){t}\z"
-        g = [F.regexp_extract(c, rx, i) for i in range(1, 8)]
-        parts.append(F.when(c.rlike(rx), _ts(g[3], g[2], g[0], g[4], g[5], g[6])))
-    return F.coalesce(*parts) if len(parts) > 1 else parts[0]
+        seps = "".join("\\" + x for x in day_first_separators)
+        rx = rf"^[0-9]{{1,2}}([{seps}])[0-9]{{1,2}}\1[0-9]{{4}}{t}\z"
+        choices.append(F.when(c.rlike(rx), _ts(p[2], p[1], p[0], p[3], p[4], p[5])))
+    return F.coalesce(*choices) if len(choices) > 1 else choices[0]
 
 
 def date_key(ts: Column | str) -> Column:

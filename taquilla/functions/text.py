@@ -63,13 +63,16 @@ def _accent_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-def match_key(c: Column | str) -> Column:
+def match_key(c: Column | str, trailing_spaces_only: bool = False) -> Column:
     """Key that compares text ignoring case, accents and outer white space.
 
     Composed (``'á'``) and decomposed (``'a'`` + U+0301) accents both reduce to
     the base letter; inner spacing and punctuation still count. The result is
-    a plain string, so it hashes, broadcasts and shuffles like any key.
+    a plain string, so it hashes, broadcasts and shuffles like any key. With
+    ``trailing_spaces_only`` only trailing blanks are ignored, as a padded
+    collation does for stored keys.
     """
     src, dst = _accent_table()
-    base = F.regexp_replace(F.translate(strip_outer(c), src, dst), r"\p{M}+", "")
+    trimmed = F.regexp_replace(_col(c), r" +\z", "") if trailing_spaces_only else strip_outer(c)
+    base = F.regexp_replace(F.translate(trimmed, src, dst), r"\p{M}+", "")
     return F.lower(base)

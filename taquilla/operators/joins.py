@@ -26,9 +26,15 @@ def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     return _checked[key]
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its size is proven small, else ``df`` unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+def maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
+    """``broadcast(df)`` when its size is proven small, else ``df`` unchanged.
+
+    ``bound`` is a table that has at least as many rows as ``df`` (for
+    example the dimension ``df`` projects or aggregates); checking it
+    instead lets one cached check serve every derivation of that table.
+    """
+    proof = df if bound is None else bound
+    return F.broadcast(df) if fits_broadcast(proof, max_rows) else df
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:

@@ -233,7 +233,7 @@ def measure_rows(
     small, big = [], []
     for d in sorted(dims):
         p = projection(d)
-        b = maybe_broadcast(p, **kw)
+        b = maybe_broadcast(p, bound=star.table(d), **kw)
         (small if b is not p else big).append((d, b))
     for d, p in small:
         rows = rows.join(p, DIM_KEY[d], "inner")
@@ -474,7 +474,7 @@ def star_view(star: Star) -> DataFrame:
         "dim_tipo_sala": ["tipo"],
     }
     for d, cols in parts.items():
-        view = view.join(maybe_broadcast(star.table(d).select(DIM_KEY[d], *cols)), DIM_KEY[d], "left")
+        view = view.join(maybe_broadcast(star.table(d).select(DIM_KEY[d], *cols), bound=star.table(d)), DIM_KEY[d], "left")
     return view.select(
         "id_fact", "titulo", "genero", "clasificacion", "nombre_teatro", "ciudad", "zona",
         "numero_sala", "capacidad", "fecha", "anio", "mes", "dia_semana", "tipo",

@@ -48,3 +48,13 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
         cond = c if cond is None else cond & c
     out = left.join(r, cond, how)
     return out.drop(*[f"__r_{k}" for k in keys])
+
+
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row of ``df``.
+
+    An equi-join on a constant key against the broadcast single row: each
+    row of ``df`` meets exactly one row, so nothing multiplies.
+    """
+    one = one_row.withColumn("_one_row", F.lit(1))
+    return df.withColumn("_one_row", F.lit(1)).join(F.broadcast(one), "_one_row").drop("_one_row")

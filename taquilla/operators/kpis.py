@@ -26,7 +26,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taquilla.operators.joins import maybe_broadcast, null_safe_join
+from taquilla.operators.joins import attach_one_row, maybe_broadcast, null_safe_join
 from taquilla.schema import (
     AMBER,
     CITY_GROWTH_LABELS,
@@ -264,7 +264,7 @@ def shift_one_year(rows: DataFrame, calendar: DataFrame, day_grain: bool, want:
     moved = rows.withColumn("_from", F.col("fecha")).withColumn("fecha", F.add_months("fecha", 12))
     if day_grain:
         moved = moved.where(~((F.month("_from") == 2) & (F.dayofmonth("_from") == 29)))
-    moved = moved.join(F.broadcast(end), F.col("fecha") <= F.col("_end"), "inner").drop("_end", "_from")
+    moved = attach_one_row(moved, end).where(F.col("fecha") <= F.col("_end")).drop("_end", "_from")
     want = set(want)
     derived = {
         "anio": F.year("fecha"),
@@ -402,8 +402,8 @@ def kpis(
 
 
 def _attach_total(out: DataFrame, total: DataFrame) -> DataFrame:
-    """Attach a one-row total to every row of ``out`` through a constant key."""
-    return out.withColumn("_all", F.lit(0)).join(total, "_all", "left").drop("_all")
+    """Attach a one-row total to every row of ``out``."""
+    return attach_one_row(out, total.drop("_all"))
 
 
 def _measure(m: str) -> Column:

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from taquilla.functions.parse import normalize_room_type, to_date_ts, to_whole
 from taquilla.functions.text import clean_text, match_key
-from taquilla.operators.joins import fits_broadcast, maybe_broadcast
+from taquilla.operators.joins import attach_one_row, fits_broadcast, maybe_broadcast
 from taquilla.schema import ROOM_TYPE_IDS, TEXT_LENGTH, WIDE_COLUMNS
 from taquilla.sources.star import Star
 
@@ -191,9 +191,8 @@ def _max_id(dim: DataFrame, key: str) -> DataFrame:
 
 
 def _with_max(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Attach the one-row maximum id through a constant key."""
-    m = _max_id(dim, key).withColumn("_one", F.lit(1))
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(m), "_one").drop("_one")
+    """Attach the stored maximum id as ``_max``."""
+    return attach_one_row(df, _max_id(dim, key))
 
 
 # ------------------------------------------------------------ dimension deltas

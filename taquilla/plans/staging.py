@@ -199,21 +199,29 @@ NATURAL_COLUMNS = (
 )
 
 
-def load_natural_key_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage natural-key sales with their warehouse ids looked up by name.
-
-    A record matching several films or rooms yields one row per match. The
-    staging table starts empty here, so the incremental filter keeps all.
+def load_natural_key_sales_into(
+    spark: SparkSession, raw: DataFrame, folder: str, staging: str, when: dt.datetime | None = None
+) -> int:
+    """Look up the ids of natural-key records and append the new ones to ``staging``.
+
+    Ids come from the star stored in ``folder``. A record matching several
+    films or rooms yields one row per match. Records whose business key is
+    already staged are skipped. Returns rows appended.
     """
     star = read_star(spark, folder)
-    run_dir = new_run_dir(spark, "natural")
-    when = load_time()
-    typed = clean_natural(read_table(spark, folder, "ventas_naturales"))
+    typed = clean_natural(raw)
     resolved = resolve_natural_keys(typed, star.dim_pelicula, star.dim_teatro, star.dim_sala, star.dim_tipo_sala)
     rows = resolved.select(
         *NATURAL_COLUMNS,
-        F.lit(when).cast("timestamp_ntz").alias("etl_fecha_carga"),
+        F.lit(when or load_time()).cast("timestamp_ntz").alias("etl_fecha_carga"),
         stem("archivo").alias("etl_archivo_fuente"),
     )
-    append(rows, f"{run_dir}/stg_fact_ventas_boletos")
-    return spark.read.parquet(f"{run_dir}/stg_fact_ventas_boletos")
+    fresh = new_rows(rows, existing_table(spark, staging))
+    return append(fresh, staging)
+
+
+def load_natural_key_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage natural-key sales into a fresh staging table, ids looked up by name."""
+    staging = f"{new_run_dir(spark, 'natural')}/stg_fact_ventas_boletos"
+    load_natural_key_sales_into(spark, read_table(spark, folder, "ventas_naturales"), folder, staging)
+    return spark.read.parquet(staging)

@@ -127,6 +127,32 @@ def natural_key_ids(df: DataFrame, spark: SparkSession, folder: str) -> DataFram
     return L.resolve_natural_keys(typed, star.dim_pelicula, star.dim_teatro, star.dim_sala, star.dim_tipo_sala)
 
 
+def theatre_ids(df: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    """Clean natural-key sales and attach only ``id_teatro``.
+
+    With a city column the match is by exact name and city; without one, the
+    lowest theatre id with that exact name. Row count is kept.
+    """
+    star = read_star(spark, folder)
+    typed = clean_natural(df)
+    if "ciudad" in typed.columns:
+        return L.lookup_theatre(typed, star.dim_teatro)
+    return L.lookup_theatre_by_name(typed, star.dim_teatro)
+
+
+def room_ids(df: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    """Clean natural-key sales and attach only ``id_sala``.
+
+    With a title column every room with that number and exact title matches;
+    without one, the lowest room id with that number (row count kept).
+    """
+    star = read_star(spark, folder)
+    typed = clean_natural(df)
+    if "titulo" in typed.columns:
+        return L.lookup_room(typed, star.dim_sala)
+    return L.lookup_room_by_number(typed, star.dim_sala)
+
+
 def new_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the newest natural-key drop whose business key is not staged.
 

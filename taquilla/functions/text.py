@@ -8,10 +8,16 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space (Java's (?U)\s) plus the ASCII separators U+001C..U+001F,
-# which Python's str.strip() also removes.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_OUTER_WS = rf"(?U)^{_WS}+|{_WS}+\z"
+# White space removed from both ends of a value: the Unicode White_Space
+# characters (tab, LF, VT, FF, CR, space, NEL, no-break space, ogham space,
+# en quad .. hair space, line and paragraph separators, narrow no-break
+# space, medium mathematical space, ideographic space) plus the ASCII
+# separators U+001C..U+001F, which Python's str.strip() also removes.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Values that mean "missing" after cleaning: exactly these, case-sensitive.
 NULL_TOKENS = ("nan", "None", "")
@@ -23,7 +29,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_outer(c: Column | str) -> Column:
     """Remove leading and trailing white space, tabs and newlines included."""
-    return F.regexp_replace(_col(c), _OUTER_WS, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def null_tokens(c: Column | str, tokens=NULL_TOKENS) -> Column:

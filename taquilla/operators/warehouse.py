@@ -31,6 +31,7 @@ from taquilla.functions.parse import normalize_room_type, to_date_ts, to_whole
 from taquilla.functions.text import clean_text, match_key
 from taquilla.operators.joins import attach_one_row, fits_broadcast, maybe_broadcast
 from taquilla.schema import ROOM_TYPE_IDS, TEXT_LENGTH, WIDE_COLUMNS
+from taquilla.session import spread
 from taquilla.sources.star import Star
 
 MAX_TICKETS = 2147483647
@@ -84,6 +85,7 @@ def prepare_sales(raw: DataFrame) -> DataFrame:
         else F.lit(None).cast("string").alias("archivo"),
     ]
 
+    raw = spread(raw)
     typed = {c for c in WIDE_COLUMNS if _numeric(raw, c) or _dated(raw, c)}
     # First projection: every text value cleaned once.
     src = raw.select(*keep, *[F.col(c) if c in typed else clean_text(c).alias(c) for c in WIDE_COLUMNS])

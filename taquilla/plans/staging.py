@@ -19,7 +19,7 @@ from taquilla.functions.text import clean_text
 from taquilla.operators import cleaning
 from taquilla.operators.lookups import new_rows, resolve_natural_keys
 from taquilla.schema import SYNC_REQUIRED, WIDE_COLUMNS, WIDE_DATES, WIDE_DECIMAL, WIDE_WHOLE
-from taquilla.session import new_run_dir
+from taquilla.session import new_run_dir, spread
 from taquilla.sources.star import read_star, read_table
 
 # Types of the wide staging table: whole numbers, decimals, dates, else text.
@@ -42,7 +42,7 @@ def stage_wide(raw: DataFrame, when: dt.datetime, file_column: str = "archivo")
     """
     keep = ["id_entrega"] if "id_entrega" in raw.columns else []
     typed = cleaning.clean_table(
-        raw, file_column=file_column, load_time=when, kinds=WIDE_KINDS, keep=keep,
+        spread(raw), file_column=file_column, load_time=when, kinds=WIDE_KINDS, keep=keep,
         options=cleaning.CleanOptions(normalize_columns=False, drop_duplicate_columns=False, apply_rules=False),
     )
     return typed.select(*keep, *WIDE_COLUMNS, "etl_fecha_carga", "etl_archivo_fuente")

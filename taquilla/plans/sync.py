@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ from taquilla.operators import warehouse as W
 from taquilla.operators.integrity import row_violations
 from taquilla.operators.kpis import kpis
 from taquilla.plans.reports import occupancy_city_year_columns
-from taquilla.plans.staging import append, load_time, stage_wide_sales_into
+from taquilla.plans.staging import append, existing_table, load_time, stage_wide_sales_into
 from taquilla.schema import DIMENSIONS, FACT, STAR_SCHEMAS, STAR_TABLES
 from taquilla.session import ensure_checkpoint_dir, new_run_dir
 from taquilla.sources.star import Star, read_star, read_table
@@ -42,32 +42,45 @@ def _nullable(schema: T.StructType) -> T.StructType:
 
 @dataclass(frozen=True)
 class StarStore:
-    """Star tables as append-only folders under ``root`` over optional ``base`` files."""
+    """Star tables as append-only folders under ``root`` over optional ``base`` files.
+
+    ``present`` remembers which table folders exist under ``root``; the store
+    adds to it as its appends create them.
+    """
 
     spark: SparkSession
     root: str
     base: str | None = None
+    present: set = field(default_factory=set)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def read(self, table: str) -> DataFrame:
-        paths = ([f"{self.base}/{table}.parquet"] if self.base else []) + [self.path(table)]
-        return self.spark.read.schema(_nullable(STAR_SCHEMAS[table])).parquet(*paths)
+        paths = ([f"{self.base}/{table}.parquet"] if self.base else []) + (
+            [self.path(table)] if table in self.present else []
+        )
+        schema = _nullable(STAR_SCHEMAS[table])
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def star(self) -> Star:
         return Star(**{t: self.read(t) for t in STAR_TABLES})
 
     def append(self, table: str, df: DataFrame) -> int:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STAR_SCHEMAS[table].fields]
-        return append(df.select(*cols), self.path(table))
+        n = append(df.select(*cols), self.path(table))
+        self.present.add(table)
+        return n
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, base: str | None = None) -> "StarStore":
-        """Open (creating empty table folders as needed) a store under ``root``."""
+        """Open a store under ``root``, finding the tables already appended there."""
         store = cls(spark, root.rstrip("/"), base.rstrip("/") if base else None)
         for t in STAR_TABLES:
-            spark.createDataFrame([], STAR_SCHEMAS[t]).write.mode("append").parquet(store.path(t))
+            if existing_table(spark, store.path(t)) is not None:
+                store.present.add(t)
         return store
 
     @classmethod
@@ -76,6 +89,7 @@ class StarStore:
         store = cls(spark, root.rstrip("/"), None)
         for t in STAR_TABLES:
             spark.createDataFrame([], STAR_SCHEMAS[t]).write.mode("overwrite").parquet(store.path(t))
+            store.present.add(t)
         return store
 
 

@@ -337,3 +337,121 @@ def kpis_any_grain(spark: SparkSession, folder: str, by: Sequence[str] = ("ciuda
 def star_view_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every fact row with its dimension attributes."""
     return star_view(_star(spark, folder))
+
+
+# ------------------------------------------------------------ reference SQL
+# Plain SQL over the star tables (registered as views under their names) that
+# states what some of the jobs above return; the tests compare the two.
+
+_OCC = "CASE WHEN {k} = 0 THEN 0.0 ELSE 100.0::DOUBLE * {t} / {k} END"
+
+OCCUPANCY_BY_CITY_YEAR_SQL = f"""
+WITH b AS (
+  SELECT t.ciudad, d.anio, SUM(f.boletos_vendidos)::BIGINT AS boletos, SUM(s.capacidad)::BIGINT AS aforo
+  FROM fact_ventas_boletos f
+  JOIN dim_teatro t ON t.id_teatro = f.id_teatro
+  JOIN dim_fecha d ON d.id_fecha = f.id_fecha
+  JOIN dim_sala s ON s.id_sala = f.id_sala
+  GROUP BY 1, 2)
+SELECT ciudad, anio::INT AS anio, boletos, aforo,
+  {_OCC.format(t="boletos", k="aforo")} AS ocupacion_pct,
+  CASE WHEN 100 * boletos >= 70 * aforo THEN '✅ Meta cumplida' ELSE '⚠️ Bajo meta' END AS estado,
+  CASE WHEN 100 * boletos >= 70 * aforo THEN '#27AE60' WHEN 100 * boletos >= 55 * aforo THEN '#F39C12'
+       ELSE '#E74C3C' END AS color,
+  {_OCC.format(t="boletos", k="aforo")} / 70 * 100 AS cumplimiento_pct
+FROM b
+"""
+
+KPI_BASE_BY_CITY_MONTH_SQL = """
+SELECT t.ciudad, d.anio::INT AS anio, d.mes::INT AS mes, SUM(f.boletos_vendidos)::BIGINT AS boletos,
+  SUM(f.ingreso_total)::DECIMAL(22,2) AS ingresos, COUNT(*)::BIGINT AS funciones, SUM(s.capacidad)::BIGINT AS aforo
+FROM fact_ventas_boletos f
+JOIN dim_teatro t ON t.id_teatro = f.id_teatro
+JOIN dim_fecha d ON d.id_fecha = f.id_fecha
+JOIN dim_sala s ON s.id_sala = f.id_sala
+GROUP BY 1, 2, 3
+"""
+
+FILM_KPIS_SQL = f"""
+WITH b AS (
+  SELECT p.titulo, SUM(f.boletos_vendidos)::BIGINT AS boletos, SUM(s.capacidad)::BIGINT AS aforo
+  FROM fact_ventas_boletos f
+  JOIN dim_pelicula p ON p.id_pelicula = f.id_pelicula
+  JOIN dim_sala s ON s.id_sala = f.id_sala
+  GROUP BY 1)
+SELECT titulo, boletos, (aforo * 0.70)::DECIMAL(23,2) AS aforo_meta,
+  {_OCC.format(t="boletos", k="aforo")} AS ocupacion_pct,
+  CASE WHEN 100 * boletos >= 70 * aforo THEN '✅ Alta demanda' ELSE '⚠️ Demanda insuficiente' END AS estado,
+  DENSE_RANK() OVER (ORDER BY boletos DESC)::INT AS ranking
+FROM b
+"""
+
+TOP_CITY_BY_YEAR_SQL = """
+WITH b AS (
+  SELECT d.anio, t.ciudad, SUM(f.boletos_vendidos) AS boletos
+  FROM fact_ventas_boletos f
+  JOIN dim_teatro t ON t.id_teatro = f.id_teatro
+  JOIN dim_fecha d ON d.id_fecha = f.id_fecha
+  GROUP BY 1, 2)
+SELECT anio::INT AS anio, arg_min(ciudad, (-boletos, ciudad)) AS ciudad_top FROM b GROUP BY 1
+"""
+
+SUMMARY_CARDS_SQL = """
+WITH r AS (
+  SELECT f.*, s.capacidad, p.titulo, t.ciudad
+  FROM fact_ventas_boletos f
+  JOIN dim_sala s ON s.id_sala = f.id_sala
+  JOIN dim_pelicula p ON p.id_pelicula = f.id_pelicula
+  JOIN dim_teatro t ON t.id_teatro = f.id_teatro),
+films AS (SELECT titulo, SUM(boletos_vendidos) AS b FROM r GROUP BY 1),
+cities AS (SELECT ciudad, SUM(boletos_vendidos) AS b FROM r GROUP BY 1)
+SELECT
+  AVG(CASE WHEN capacidad = 0 THEN 0.0 ELSE 100.0::DOUBLE * boletos_vendidos / capacidad END) AS ocupacion_promedio_pct,
+  SUM(ingreso_total)::DECIMAL(22,2) AS ingresos, COUNT(*)::BIGINT AS funciones, SUM(boletos_vendidos)::BIGINT AS boletos,
+  (SELECT arg_min(titulo, (-b, titulo)) FROM films) AS pelicula_top,
+  (SELECT arg_min(ciudad, (-b, ciudad)) FROM cities) AS ciudad_top
+FROM r
+"""
+
+REVENUE_GROWTH_BY_YEAR_SQL = """
+WITH cal AS (SELECT MAX(fecha) AS fin FROM dim_fecha),
+daily AS (
+  SELECT d.fecha, SUM(f.ingreso_total) AS ingresos, COUNT(*) AS n
+  FROM fact_ventas_boletos f JOIN dim_fecha d ON d.id_fecha = f.id_fecha GROUP BY 1),
+cur AS (SELECT year(fecha) AS anio, SUM(ingresos) AS ingresos, SUM(n) AS funciones FROM daily GROUP BY 1),
+prev AS (
+  SELECT year(CAST(fecha + INTERVAL 1 YEAR AS DATE)) AS anio, SUM(ingresos) AS prior
+  FROM daily, cal WHERE CAST(fecha + INTERVAL 1 YEAR AS DATE) <= cal.fin GROUP BY 1),
+g AS (
+  SELECT COALESCE(cur.anio, prev.anio) AS anio, cur.ingresos, COALESCE(cur.funciones, 0) AS funciones, prev.prior
+  FROM cur FULL OUTER JOIN prev ON cur.anio = prev.anio)
+SELECT anio::INT AS anio, ingresos::DECIMAL(22,2) AS ingresos, funciones::BIGINT AS funciones,
+  CASE WHEN funciones = 0 THEN 0.0 ELSE ingresos::DOUBLE / funciones END AS ingreso_por_funcion,
+  prior::DECIMAL(22,2) AS ingresos_anio_anterior,
+  CASE WHEN prior IS NULL OR prior = 0 THEN 0.0 ELSE 100 * (COALESCE(ingresos, 0) - prior)::DOUBLE / prior::DOUBLE END AS crecimiento_pct,
+  CASE WHEN prior IS NOT NULL AND prior <> 0 AND 100 * (COALESCE(ingresos, 0) - prior) >= 15 * prior
+       THEN '✅ Meta cumplida (+15%)' ELSE '⚠️ Crecimiento insuficiente' END AS estado,
+  CASE WHEN prior IS NULL OR prior = 0 THEN '#F39C12'
+       WHEN 100 * (COALESCE(ingresos, 0) - prior) >= 15 * prior THEN '#27AE60'
+       WHEN COALESCE(ingresos, 0) >= prior THEN '#F39C12' ELSE '#E74C3C' END AS color
+FROM g
+"""
+
+CITY_RANK_FOR_SELECTED_CITIES_SQL = """
+WITH b AS (
+  SELECT t.ciudad, SUM(f.boletos_vendidos)::BIGINT AS boletos
+  FROM fact_ventas_boletos f JOIN dim_teatro t ON t.id_teatro = f.id_teatro GROUP BY 1),
+r AS (SELECT ciudad, boletos, DENSE_RANK() OVER (ORDER BY boletos DESC)::INT AS ranking FROM b)
+SELECT * FROM r WHERE ciudad IN ('Cali', 'Pasto', 'Tunja')
+"""
+
+STAR_VIEW_SQL = """
+SELECT f.id_fact, p.titulo, p.genero, p.clasificacion, t.nombre_teatro, t.ciudad, t.zona, s.numero_sala, s.capacidad,
+  d.fecha, d.anio, d.mes, d.dia_semana, ts.tipo, f.boletos_vendidos, f.precio_boleto, f.ingreso_total
+FROM fact_ventas_boletos f
+LEFT JOIN dim_pelicula p ON p.id_pelicula = f.id_pelicula
+LEFT JOIN dim_teatro t ON t.id_teatro = f.id_teatro
+LEFT JOIN dim_sala s ON s.id_sala = f.id_sala
+LEFT JOIN dim_fecha d ON d.id_fecha = f.id_fecha
+LEFT JOIN dim_tipo_sala ts ON ts.id_tipo_sala = f.id_tipo_sala
+"""

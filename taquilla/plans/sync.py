@@ -297,12 +297,13 @@ def drops_in_arrival_order(spark: SparkSession, folder: str) -> list[int]:
 def replay_drops(store: StarStore, records: DataFrame, drops: list[int], done: set[int] | None = None) -> list[tuple]:
     """Sync each drop alone, in order, against the star the earlier ones left.
 
-    Drops in ``done`` are skipped, so a stopped replay resumes at the first
-    drop not yet synced (the caller keeps ``done`` from the store's log).
+    Drops already in the store's replay log (or in ``done``) are skipped, so
+    a stopped replay resumes at the first drop not yet synced.
     """
     spark = store.spark
     log_path = f"{store.root}/_replay_log"
-    done = set(done or ())
+    logged = existing_table(spark, log_path)
+    done = set(done or ()) | (set() if logged is None else {r[0] for r in logged.select("id_entrega").collect()})
     rows = []
     for d in drops:
         if d in done:

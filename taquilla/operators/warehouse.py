@@ -31,7 +31,7 @@ from taquilla.functions.parse import normalize_room_type, to_date_ts, to_whole
 from taquilla.functions.text import clean_text, match_key
 from taquilla.operators.joins import attach_one_row, fits_broadcast, maybe_broadcast
 from taquilla.schema import ROOM_TYPE_IDS, TEXT_LENGTH, WIDE_COLUMNS
-from taquilla.session import spread
+from taquilla.session import ensure_checkpoint_dir, spread
 from taquilla.sources.star import Star
 
 MAX_TICKETS = 2147483647
@@ -397,6 +397,7 @@ def sale_outcomes(sales: DataFrame, star: Star, d: Deltas | None = None) -> Data
     Columns: the prepared record columns plus ``motivo`` and, for accepted
     and already-loaded records, the five ids, tickets and price.
     """
+    ensure_checkpoint_dir(sales.sparkSession)
     if d is None:
         d = Deltas(**{n: df.checkpoint() for n, df in deltas(sales, star).items()})
     ext = extend(star, d)
@@ -414,7 +415,8 @@ def sale_outcomes(sales: DataFrame, star: Star, d: Deltas | None = None) -> Data
     )
     df = df.withColumn("_reason", base_reason)
     ok = df.where(F.col("_reason").isNull())
-    resolved = resolve_keys(ok, ext)
+    # Resolved once: it feeds both the already-loaded probe and the result.
+    resolved = resolve_keys(ok, ext).checkpoint()
     loaded = loaded_sales(star.fact, resolved, bound=sales).withColumn("_loaded", F.lit(True))
     resolved = resolved.join(loaded, list(FACT_MATCH), "left").withColumn(
         "motivo", F.when(F.col("_loaded"), F.lit("ya_cargado"))
@@ -423,26 +425,36 @@ def sale_outcomes(sales: DataFrame, star: Star, d: Deltas | None = None) -> Data
     return resolved.unionByName(rejected, allowMissingColumns=True)
 
 
+NUMBERING_BUCKETS = 1024
+
+
 def fact_increment(outcomes: DataFrame, fact: DataFrame, load_time: dt.datetime) -> DataFrame:
     """New fact rows: accepted records numbered above the stored ``id_fact``.
 
-    Ids are the stored maximum plus a running offset per showing date plus
-    the row's number within its date. The date totals are few (one row per
-    day), so their running sum is a small global window; numbering within a
-    date runs in parallel across dates.
+    Rows are spread over hash buckets of their content (identical sales land
+    together, which is harmless as they are interchangeable); each bucket's
+    rows get consecutive numbers after a running offset computed from the
+    small table of bucket sizes. No bucket holds more than its share of the
+    batch, whatever the skew in dates or theatres, and the numbering is the
+    same on every recomputation.
     """
     rows = outcomes.where(F.col("motivo").isNull()).select(
-        *FACT_MATCH, F.coalesce(F.col("id_entrega").cast("string"), F.lit("")).alias("_src"),
+        *FACT_MATCH,
+        F.coalesce(F.col("id_entrega").cast("string"), F.lit("")).alias("_src"),
         F.coalesce(F.col("id_fact"), F.lit("")).alias("_src_id"),
     )
-    per_date = rows.groupBy("id_fecha").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = per_date.select(
-        "id_fecha",
-        (F.sum("_cnt").over(Window.orderBy("id_fecha").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, ["_off"])
+    order = [*FACT_MATCH, "_src", "_src_id"]
+    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(NUMBERING_BUCKETS)))
+    sizes = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    offsets = sizes.select(
+        "_bucket",
+        F.coalesce(
+            F.sum("_cnt").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
+    )
     offsets = _with_max(offsets, fact, "id_fact")
-    w = Window.partitionBy("id_fecha").orderBy(*FACT_MATCH[:2], *FACT_MATCH[3:], "_src", "_src_id")
-    numbered = rows.join(F.broadcast(offsets), "id_fecha").withColumn(
+    w = Window.partitionBy("_bucket").orderBy(*order)
+    numbered = rows.join(F.broadcast(offsets), "_bucket").withColumn(
         "id_fact", (F.col("_max") + F.col("_off") + F.row_number().over(w)).cast("bigint")
     )
     return numbered.select(

@@ -10,7 +10,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -109,21 +109,20 @@ def null_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_append_by_drop(spark: SparkSession, folder: str) -> DataFrame:
-    """Append each wide drop in ascending id order; report rows per append.
+    """Append every wide drop's records to a new staging table; report per drop.
 
-    Only the list of drop ids reaches the driver; each append is one Spark
-    write whose row count is observed during the write.
+    All drops go in one append (one Spark write); the report gives each drop
+    (ascending id) its rows and the table's size after its rows, a running
+    total over the small per-drop counts.
     """
-    run_dir = new_run_dir(spark, "staging-append")
-    raw = read_table(spark, folder, "ventas_crudas")
-    drops = [r[0] for r in raw.select("id_entrega").distinct().orderBy("id_entrega").collect()]
-    typed = stage_wide(raw, load_time())
-    total, rows = 0, []
-    for d in drops:
-        n = append(staging_columns(typed.where(F.col("id_entrega") == d)), f"{run_dir}/stg_ventas")
-        total += n
-        rows.append((d, n, total))
-    return spark.createDataFrame(rows, "id_entrega bigint, filas bigint, filas_total bigint")
+    staging = f"{new_run_dir(spark, 'staging-append')}/stg_ventas"
+    typed = stage_wide(read_table(spark, folder, "ventas_crudas"), load_time())
+    append(typed.select("id_entrega", *WIDE_COLUMNS, "etl_fecha_carga", "etl_archivo_fuente"), staging)
+    per_drop = spark.read.parquet(staging).groupBy("id_entrega").agg(F.count(F.lit(1)).alias("filas"))
+    running = Window.orderBy("id_entrega").rowsBetween(Window.unboundedPreceding, 0)
+    return per_drop.select(
+        "id_entrega", F.col("filas").cast("bigint"), F.sum("filas").over(running).cast("bigint").alias("filas_total")
+    )
 
 
 # ------------------------------------------------------------ keyed layout

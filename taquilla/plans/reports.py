@@ -455,3 +455,153 @@ LEFT JOIN dim_sala s ON s.id_sala = f.id_sala
 LEFT JOIN dim_fecha d ON d.id_fecha = f.id_fecha
 LEFT JOIN dim_tipo_sala ts ON ts.id_tipo_sala = f.id_tipo_sala
 """
+
+
+def _growth_sql(keys: dict[str, str], measure: str, out: dict[str, str], day_grain: bool = False) -> str:
+    """SQL for a measure against the same dates one year earlier.
+
+    ``keys`` maps output key -> expression over a sale row ``x`` with columns
+    ``ciudad`` and ``fecha``; the prior side evaluates it on the shifted date.
+    """
+    cur_keys = ", ".join(f"{e.format(fecha='fecha')} AS {k}" for k, e in keys.items())
+    prev_keys = ", ".join(f"{e.format(fecha='CAST(fecha + INTERVAL 1 YEAR AS DATE)')} AS {k}" for k, e in keys.items())
+    on = " AND ".join(f"c.{k} IS NOT DISTINCT FROM p.{k}" for k in keys)
+    pick = ", ".join(f"COALESCE(c.{k}, p.{k}) AS {k}" for k in keys)
+    skip = "AND NOT (month(fecha) = 2 AND day(fecha) = 29)" if day_grain else ""
+    cols = ", ".join(f"{e} AS {k}" for k, e in out.items())
+    return f"""
+WITH cal AS (SELECT MAX(fecha) AS fin FROM dim_fecha),
+x AS (
+  SELECT t.ciudad, d.fecha, f.boletos_vendidos, f.ingreso_total
+  FROM fact_ventas_boletos f JOIN dim_teatro t ON t.id_teatro = f.id_teatro JOIN dim_fecha d ON d.id_fecha = f.id_fecha),
+c AS (SELECT {cur_keys}, SUM({measure}) AS cur, COUNT(*) AS n FROM x GROUP BY ALL),
+p AS (SELECT {prev_keys}, SUM({measure}) AS prior FROM x, cal
+      WHERE CAST(fecha + INTERVAL 1 YEAR AS DATE) <= cal.fin {skip} GROUP BY ALL),
+g AS (SELECT {pick}, c.cur, COALESCE(c.n, 0) AS n, p.prior FROM c FULL OUTER JOIN p ON {on})
+SELECT {cols} FROM g
+"""
+
+
+_PCT = "CASE WHEN prior IS NULL OR prior = 0 THEN 0.0 ELSE 100 * (COALESCE(cur, 0) - prior)::DOUBLE / prior::DOUBLE END"
+
+
+def _status(target: int, ok: str, low: str) -> str:
+    return f"CASE WHEN prior IS NOT NULL AND prior <> 0 AND 100 * (COALESCE(cur, 0) - prior) >= {target} * prior THEN '{ok}' ELSE '{low}' END"
+
+
+def _light(target: int) -> str:
+    return (f"CASE WHEN prior IS NULL OR prior = 0 THEN '#F39C12' WHEN 100 * (COALESCE(cur, 0) - prior) >= {target} * prior "
+            "THEN '#27AE60' WHEN COALESCE(cur, 0) >= prior THEN '#F39C12' ELSE '#E74C3C' END")
+
+
+CITY_KPIS_SQL = f"""
+SELECT ciudad, anio, boletos, boletos_anio_anterior, crecimiento_pct, estado, color,
+  DENSE_RANK() OVER (PARTITION BY anio ORDER BY boletos DESC NULLS LAST)::INT AS ranking
+FROM ({_growth_sql(
+    {"ciudad": "ciudad", "anio": "year({fecha})"}, "boletos_vendidos",
+    {"ciudad": "ciudad", "anio": "anio::INT", "boletos": "cur::BIGINT", "boletos_anio_anterior": "prior::BIGINT",
+     "crecimiento_pct": _PCT, "estado": _status(10, "✅ Ciudad en crecimiento", "⚠️ Crecimiento bajo meta"), "color": _light(10)})})
+"""
+
+DAILY_TICKETS_PRIOR_YEAR_SQL = _growth_sql(
+    {"fecha": "{fecha}"}, "boletos_vendidos",
+    {"fecha": "fecha", "boletos": "cur::BIGINT", "boletos_anio_anterior": "prior::BIGINT", "crecimiento_pct": _PCT,
+     "estado": _status(10, "✅ Ciudad en crecimiento", "⚠️ Crecimiento bajo meta"), "color": _light(10)},
+    day_grain=True,
+)
+
+REVENUE_GROWTH_BY_MONTH_SQL = _growth_sql(
+    {"anio": "year({fecha})", "mes": "month({fecha})"}, "ingreso_total",
+    {"anio": "anio::INT", "mes": "mes::INT", "ingresos": "cur::DECIMAL(22,2)", "ingresos_anio_anterior": "prior::DECIMAL(22,2)",
+     "crecimiento_pct": _PCT, "estado": _status(15, "✅ Meta cumplida (+15%)", "⚠️ Crecimiento insuficiente"), "color": _light(15)},
+)
+
+REVENUE_GROWTH_BY_CITY_YEAR_SQL = _growth_sql(
+    {"ciudad": "ciudad", "anio": "year({fecha})"}, "ingreso_total",
+    {"ciudad": "ciudad", "anio": "anio::INT", "ingresos": "cur::DECIMAL(22,2)", "ingresos_anio_anterior": "prior::DECIMAL(22,2)",
+     "crecimiento_pct": _PCT, "estado": _status(15, "✅ Meta cumplida (+15%)", "⚠️ Crecimiento insuficiente"), "color": _light(15)},
+)
+
+PREMIUM_SHARE_BY_CITY_YEAR_SQL = """
+WITH b AS (
+  SELECT t.ciudad, d.anio, SUM(f.ingreso_total) AS ingresos,
+    SUM(CASE WHEN ts.tipo IN ('VIP', 'XD') THEN f.ingreso_total END) AS prem,
+    SUM(CASE WHEN ts.tipo IN ('2D', '3D') THEN f.ingreso_total END) AS std
+  FROM fact_ventas_boletos f
+  JOIN dim_teatro t ON t.id_teatro = f.id_teatro
+  JOIN dim_fecha d ON d.id_fecha = f.id_fecha
+  JOIN dim_tipo_sala ts ON ts.id_tipo_sala = f.id_tipo_sala
+  GROUP BY 1, 2)
+SELECT ciudad, anio::INT AS anio, ingresos::DECIMAL(22,2) AS ingresos, prem::DECIMAL(22,2) AS ingresos_premium,
+  std::DECIMAL(22,2) AS ingresos_estandar,
+  CASE WHEN ingresos = 0 THEN 0.0 ELSE 100 * COALESCE(prem, 0)::DOUBLE / ingresos::DOUBLE END AS pct_premium,
+  CASE WHEN 100 * COALESCE(prem, 0) >= 40 * ingresos AND ingresos <> 0 THEN '✅ Salas premium superaron meta'
+       ELSE '⚠️ Salas premium bajo meta 40%' END AS estado,
+  CASE WHEN 100 * COALESCE(prem, 0) >= 40 * ingresos AND ingresos <> 0 THEN '#27AE60' ELSE '#E74C3C' END AS color
+FROM b
+"""
+
+ROOM_TYPE_KPIS_SQL = """
+WITH b AS (
+  SELECT ts.tipo, SUM(f.ingreso_total) AS ingresos, COUNT(*) AS n
+  FROM fact_ventas_boletos f JOIN dim_tipo_sala ts ON ts.id_tipo_sala = f.id_tipo_sala GROUP BY 1),
+tot AS (
+  SELECT SUM(CASE WHEN tipo IN ('VIP', 'XD') THEN ingresos END) AS prem,
+         SUM(CASE WHEN tipo IN ('2D', '3D') THEN ingresos END) AS std FROM b)
+SELECT tipo, ingresos::DOUBLE / n AS rentabilidad, prem::DECIMAL(22,2) AS ingresos_premium, std::DECIMAL(22,2) AS ingresos_estandar,
+  CASE WHEN ingresos = 0 THEN 0.0 ELSE 100 * COALESCE(prem, 0)::DOUBLE / ingresos::DOUBLE END AS pct_premium,
+  CASE WHEN ingresos <> 0 AND 100 * COALESCE(prem, 0) >= 40 * ingresos THEN '✅ Salas premium superaron meta'
+       ELSE '⚠️ Salas premium bajo meta 40%' END AS estado,
+  CASE WHEN ingresos <> 0 AND 100 * COALESCE(prem, 0) >= 40 * ingresos THEN '#27AE60' ELSE '#E74C3C' END AS color
+FROM b, tot
+"""
+
+WEEKDAY_OCCUPANCY_BY_CITY_SQL = f"""
+WITH b AS (
+  SELECT t.ciudad, d.dia_semana, SUM(f.boletos_vendidos)::BIGINT AS boletos, SUM(s.capacidad)::BIGINT AS aforo
+  FROM fact_ventas_boletos f
+  JOIN dim_teatro t ON t.id_teatro = f.id_teatro
+  JOIN dim_fecha d ON d.id_fecha = f.id_fecha
+  JOIN dim_sala s ON s.id_sala = f.id_sala
+  GROUP BY 1, 2)
+SELECT ciudad, dia_semana, boletos, aforo, {_OCC.format(t="boletos", k="aforo")} AS ocupacion_pct,
+  CASE WHEN 100 * boletos >= 75 * aforo THEN '📈 Horario pico' ELSE '📉 Horario bajo' END AS clasificacion,
+  CASE WHEN 100 * boletos >= 75 * aforo THEN '#27AE60' WHEN 100 * boletos >= 55 * aforo THEN '#F39C12'
+       ELSE '#E74C3C' END AS color
+FROM b
+"""
+
+WEEKDAY_SUMMARY_TOTAL_SQL = """
+WITH b AS (
+  SELECT COUNT(DISTINCT d.dia_semana) AS l, SUM(f.boletos_vendidos) AS t, SUM(s.capacidad) AS k
+  FROM fact_ventas_boletos f JOIN dim_fecha d ON d.id_fecha = f.id_fecha JOIN dim_sala s ON s.id_sala = f.id_sala)
+SELECT l::BIGINT AS etiquetas, t::DOUBLE / l AS boletos_promedio, k::DOUBLE / l AS aforo_promedio,
+  100.0 * (t::DOUBLE / l) / (k::DOUBLE / l) AS ocupacion_pct,
+  CASE WHEN 100 * t >= 75 * k THEN '📈 Horario pico' ELSE '📉 Horario bajo' END AS clasificacion,
+  CASE WHEN 100 * t >= 75 * k THEN '#27AE60' WHEN 100 * t >= 55 * k THEN '#F39C12' ELSE '#E74C3C' END AS color
+FROM b
+"""
+
+FILM_RANK_BY_CITY_SQL = """
+WITH b AS (
+  SELECT t.ciudad, p.titulo, SUM(f.boletos_vendidos)::BIGINT AS boletos
+  FROM fact_ventas_boletos f JOIN dim_teatro t ON t.id_teatro = f.id_teatro JOIN dim_pelicula p ON p.id_pelicula = f.id_pelicula
+  GROUP BY 1, 2)
+SELECT ciudad, titulo, boletos, DENSE_RANK() OVER (PARTITION BY ciudad ORDER BY boletos DESC)::INT AS ranking FROM b
+"""
+
+TOP_FILM_BY_MONTH_SQL = """
+WITH b AS (
+  SELECT d.anio, d.mes, p.titulo, SUM(f.boletos_vendidos) AS boletos
+  FROM fact_ventas_boletos f JOIN dim_fecha d ON d.id_fecha = f.id_fecha JOIN dim_pelicula p ON p.id_pelicula = f.id_pelicula
+  GROUP BY 1, 2, 3)
+SELECT anio::INT AS anio, mes::INT AS mes, arg_min(titulo, (-boletos, titulo)) AS pelicula_top FROM b GROUP BY 1, 2
+"""
+
+OCCUPANCY_MEAN_VS_POOLED_BY_ROOM_TYPE_SQL = f"""
+SELECT ts.tipo, COUNT(*)::BIGINT AS funciones,
+  {_OCC.format(t="SUM(f.boletos_vendidos)", k="SUM(s.capacidad)")} AS ocupacion_pct,
+  AVG(CASE WHEN s.capacidad = 0 THEN 0.0 ELSE 100.0::DOUBLE * f.boletos_vendidos / s.capacidad END) AS ocupacion_promedio_pct
+FROM fact_ventas_boletos f JOIN dim_sala s ON s.id_sala = f.id_sala JOIN dim_tipo_sala ts ON ts.id_tipo_sala = f.id_tipo_sala
+GROUP BY 1
+"""

@@ -22,12 +22,12 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taquilla.operators import warehouse as W
-from taquilla.operators.integrity import row_violations
+from taquilla.operators.integrity import row_violations, violation_list
 from taquilla.operators.kpis import kpis
 from taquilla.plans.reports import occupancy_city_year_columns
 from taquilla.plans.staging import append, existing_table, load_time, stage_wide_sales_into
@@ -118,6 +118,21 @@ def _stamp(df: DataFrame, table: str, when: dt.datetime, user: Column) -> DataFr
     })
 
 
+def _write_pending(df: DataFrame, path: str, table: str) -> tuple[int, int]:
+    """Write pending rows of ``table``; return (rows, rule violations).
+
+    Both numbers are observed while the rows are written, so validation
+    costs no extra pass.
+    """
+    obs = Observation(f"pending_{table}")
+    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAR_SCHEMAS[table].fields])
+    checked = typed.observe(
+        obs, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.size(violation_list(typed, table))), F.lit(0)).alias("bad")
+    )
+    checked.write.parquet(path)
+    return int(obs.get["rows"]), int(obs.get["bad"])
+
+
 def sync(
     store: StarStore,
     records: DataFrame,
@@ -136,33 +151,33 @@ def sync(
     sales = spark.read.parquet(f"{work}/sales")
 
     pending: dict[str, DataFrame] = {}
+    sizes: dict[str, int] = {}
+    broken: list[str] = []
     for name, delta in W.deltas(sales, star).items():
-        stamped = _stamp(delta, name, when, user_col)
-        stamped.select(*[F.col(f.name).cast(f.dataType) for f in STAR_SCHEMAS[name].fields]).write.parquet(f"{work}/pending/{name}")
+        sizes[name], bad = _write_pending(_stamp(delta, name, when, user_col), f"{work}/pending/{name}", name)
+        if bad:
+            broken.append(name)
         pending[name] = spark.read.parquet(f"{work}/pending/{name}")
     d = W.Deltas(**{n: pending[n].select(*W_COLUMNS[n]) for n in DIMENSIONS})
     W.room_quarantine(sales, star.dim_sala).write.parquet(f"{work}/quarantine_rooms")
 
     W.sale_outcomes(sales, star, d).write.parquet(f"{work}/outcomes")
     outcomes = spark.read.parquet(f"{work}/outcomes")
-    W.fact_increment(outcomes, star.fact, when).write.parquet(f"{work}/pending/{FACT}")
+    sizes[FACT], bad = _write_pending(W.fact_increment(outcomes, star.fact, when), f"{work}/pending/{FACT}", FACT)
+    if bad:
+        broken.append(FACT)
     pending[FACT] = spark.read.parquet(f"{work}/pending/{FACT}")
-
-    broken = None
-    for name, df in pending.items():
-        v = row_violations(df, name)
-        broken = v if broken is None else broken.unionByName(v)
-    sample = broken.limit(5).collect()
-    if sample:
+    if broken:
+        sample = row_violations(pending[broken[0]], broken[0]).limit(5).collect()
         raise ConstraintViolation(f"pending rows break star rules, nothing written: {[tuple(r) for r in sample]}")
 
     inserted = {}
     for name in DIMENSIONS:
-        inserted[name] = store.append(name, pending[name])
+        inserted[name] = store.append(name, pending[name]) if sizes[name] else 0
     if stop_after_dimensions:
         inserted[FACT] = 0
     else:
-        inserted[FACT] = store.append(FACT, pending[FACT])
+        inserted[FACT] = store.append(FACT, pending[FACT]) if sizes[FACT] else 0
         outcomes.where(F.col("motivo").isNotNull() & (F.col("motivo") != "ya_cargado")).select(
             "id_entrega", "archivo", "id_fact", "motivo"
         ).write.mode("append").parquet(f"{store.root}/_quarantine")

@@ -12,6 +12,17 @@ CASES = [
     (reports.revenue_growth_by_year, reports.REVENUE_GROWTH_BY_YEAR_SQL),
     (reports.city_rank_for_selected_cities, reports.CITY_RANK_FOR_SELECTED_CITIES_SQL),
     (reports.star_view_job, reports.STAR_VIEW_SQL),
+    (reports.city_kpis, reports.CITY_KPIS_SQL),
+    (reports.daily_tickets_prior_year, reports.DAILY_TICKETS_PRIOR_YEAR_SQL),
+    (reports.revenue_growth_by_month, reports.REVENUE_GROWTH_BY_MONTH_SQL),
+    (reports.revenue_growth_by_city_year, reports.REVENUE_GROWTH_BY_CITY_YEAR_SQL),
+    (reports.premium_share_by_city_year, reports.PREMIUM_SHARE_BY_CITY_YEAR_SQL),
+    (reports.room_type_kpis, reports.ROOM_TYPE_KPIS_SQL),
+    (reports.weekday_occupancy_by_city, reports.WEEKDAY_OCCUPANCY_BY_CITY_SQL),
+    (reports.weekday_summary_total, reports.WEEKDAY_SUMMARY_TOTAL_SQL),
+    (reports.film_rank_by_city, reports.FILM_RANK_BY_CITY_SQL),
+    (reports.top_film_by_month, reports.TOP_FILM_BY_MONTH_SQL),
+    (reports.occupancy_mean_vs_pooled_by_room_type, reports.OCCUPANCY_MEAN_VS_POOLED_BY_ROOM_TYPE_SQL),
 ]
 
 

@@ -398,7 +398,8 @@ def kpis(
         tops = tops.groupBy(*tkeys).agg(F.min_by(col, F.struct(-F.col("_mt"), F.col(col))).alias(f"_top_{col}"))
         out = out.join(tops, "_all", "left") if not by else null_safe_join(out, tops, by, "left")
 
-    return out.select(*by, *[_measure(m).alias(m) for m in measures])
+    memo: dict = {}
+    return out.select(*by, *[_measure(m, memo).alias(m) for m in measures])
 
 
 def _attach_total(out: DataFrame, total: DataFrame) -> DataFrame:
@@ -406,34 +407,46 @@ def _attach_total(out: DataFrame, total: DataFrame) -> DataFrame:
     return attach_one_row(out, total.drop("_all"))
 
 
-def _measure(m: str) -> Column:
+def _measure(m: str, memo: dict) -> Column:
+    """The output expression of measure ``m`` over the aggregated bases.
+
+    ``memo`` shares sub-expressions between the measures of one call.
+    """
     T, R, N = F.col("_T"), F.col("_R"), F.col("_N")
     K, Q = F.col("_K"), F.col("_Q")
     TP, RP = F.col("_TP"), F.col("_RP")
     L = F.col("_L")
     PREM, STD = F.col("_PREM"), F.col("_STD")
-    occ, occ_status, occ_color = occupancy_columns(T, K) if m in _NEEDS_SEATS else (None, None, None)
+
+    def shared(key: str, build: Callable[[], object]):
+        if key not in memo:
+            memo[key] = build()
+        return memo[key]
+
+    def occ_part(i: int) -> Column:
+        return shared("occupancy", lambda: occupancy_columns(T, K))[i]
+
     table: dict[str, Callable[[], Column]] = {
         "tickets": lambda: T,
         "revenue": lambda: R,
         "showings": lambda: N,
         "seats": lambda: K,
-        "occupancy_pct": lambda: occ,
-        "occupancy_status": lambda: occ_status,
-        "occupancy_color": lambda: occ_color,
-        "occupancy_attainment_pct": lambda: occ / F.lit(OCCUPANCY_TARGET) * F.lit(100),
+        "occupancy_pct": lambda: occ_part(0),
+        "occupancy_status": lambda: occ_part(1),
+        "occupancy_color": lambda: occ_part(2),
+        "occupancy_attainment_pct": lambda: occ_part(0) / F.lit(OCCUPANCY_TARGET) * F.lit(100),
         "revenue_per_showing": lambda: div0(R, N),
         "revenue_prior_year": lambda: RP,
-        "revenue_growth_pct": lambda: growth_columns(R, RP, GROWTH_TARGET, GROWTH_LABELS)[0],
-        "revenue_growth_status": lambda: growth_columns(R, RP, GROWTH_TARGET, GROWTH_LABELS)[1],
-        "revenue_growth_color": lambda: growth_columns(R, RP, GROWTH_TARGET, GROWTH_LABELS)[2],
+        "revenue_growth_pct": lambda: shared("revenue_growth", lambda: growth_columns(R, RP, GROWTH_TARGET, GROWTH_LABELS))[0],
+        "revenue_growth_status": lambda: shared("revenue_growth", lambda: growth_columns(R, RP, GROWTH_TARGET, GROWTH_LABELS))[1],
+        "revenue_growth_color": lambda: shared("revenue_growth", lambda: growth_columns(R, RP, GROWTH_TARGET, GROWTH_LABELS))[2],
         "film_tickets": lambda: T,
         "film_seat_target": lambda: (K.cast("decimal(20,0)") * F.lit(SEAT_TARGET_SHARE).cast("decimal(2,2)")).cast("decimal(23,2)"),
-        "film_occupancy_pct": lambda: occ,
+        "film_occupancy_pct": lambda: occ_part(0),
         "film_status": lambda: status(ratio_at_least(T, K, FILM_TARGET), FILM_LABELS),
         "film_rank": lambda: F.col("_rank_titulo"),
         "weekday_avg_tickets": lambda: div0(T, L),
-        "weekday_occupancy_pct": lambda: occ,
+        "weekday_occupancy_pct": lambda: occ_part(0),
         "weekday_class": lambda: status(ratio_at_least(T, K, WEEKDAY_PEAK), WEEKDAY_LABELS),
         "weekday_color": lambda: traffic_light(ratio_at_least(T, K, WEEKDAY_PEAK), ratio_at_least(T, K, WEEKDAY_WARN)),
         "room_type_yield": lambda: div0(R, N),
@@ -444,9 +457,9 @@ def _measure(m: str) -> Column:
         "premium_color": lambda: traffic_light(ratio_at_least(F.coalesce(PREM, F.lit(0)), R, PREMIUM_TARGET), None),
         "city_tickets": lambda: T,
         "tickets_prior_year": lambda: TP,
-        "city_growth_pct": lambda: growth_columns(T, TP, CITY_GROWTH_TARGET, CITY_GROWTH_LABELS)[0],
-        "city_growth_status": lambda: growth_columns(T, TP, CITY_GROWTH_TARGET, CITY_GROWTH_LABELS)[1],
-        "city_growth_color": lambda: growth_columns(T, TP, CITY_GROWTH_TARGET, CITY_GROWTH_LABELS)[2],
+        "city_growth_pct": lambda: shared("city_growth", lambda: growth_columns(T, TP, CITY_GROWTH_TARGET, CITY_GROWTH_LABELS))[0],
+        "city_growth_status": lambda: shared("city_growth", lambda: growth_columns(T, TP, CITY_GROWTH_TARGET, CITY_GROWTH_LABELS))[1],
+        "city_growth_color": lambda: shared("city_growth", lambda: growth_columns(T, TP, CITY_GROWTH_TARGET, CITY_GROWTH_LABELS))[2],
         "city_rank": lambda: F.col("_rank_ciudad"),
         "mean_occupancy_pct": lambda: div0(Q, N),
         "summary_revenue": lambda: R,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taquilla.plans import staging
 from taquilla.plans.sync import StarStore, sync
-from taquilla.session import new_run_dir
+from taquilla.session import new_run_dir, run_together
 from taquilla.sources import inbox
 from taquilla.sources.star import read_table
 
@@ -48,9 +48,13 @@ def ingest_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     def loaded(name: str) -> DataFrame:
         return read_table(spark, folder, name).join(F.broadcast(loaded_ids), "id_entrega", "left_semi")
 
-    wide = staging.stage_wide_sales_into(spark, loaded("ventas_crudas"), run)
-    keyed = staging.load_keyed_sales_into(spark, loaded("ventas_claves"), f"{run}/stg_ventas_ids")
-    natural_rows = staging.load_natural_key_sales_into(spark, loaded("ventas_naturales"), folder, f"{run}/stg_fact_ventas_boletos")
+    wide, keyed, natural_rows = run_together(
+        lambda: staging.stage_wide_sales_into(spark, loaded("ventas_crudas"), run),
+        lambda: staging.load_keyed_sales_into(spark, loaded("ventas_claves"), f"{run}/stg_ventas_ids"),
+        lambda: staging.load_natural_key_sales_into(
+            spark, loaded("ventas_naturales"), folder, f"{run}/stg_fact_ventas_boletos"
+        ),
+    )
     if wide["rows"] > 0:
         store = StarStore.open(spark, f"{run}/star", base=folder)
         sync(store, spark.read.parquet(wide["staging"]))

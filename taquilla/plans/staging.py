@@ -19,7 +19,7 @@ from taquilla.functions.text import clean_text
 from taquilla.operators import cleaning
 from taquilla.operators.lookups import new_rows, resolve_natural_keys
 from taquilla.schema import SYNC_REQUIRED, WIDE_COLUMNS, WIDE_DATES, WIDE_DECIMAL, WIDE_WHOLE
-from taquilla.session import new_run_dir, spread
+from taquilla.session import new_run_dir, run_together, spread
 from taquilla.sources.star import read_star, read_table
 
 # Types of the wide staging table: whole numbers, decimals, dates, else text.
@@ -89,9 +89,11 @@ def stage_wide_sales_into(spark: SparkSession, raw: DataFrame, run_dir: str, whe
     batch = f"{run_dir}/_batches/{uuid.uuid4().hex[:12]}"
     stage_wide(raw, when).write.mode("overwrite").parquet(batch)
     typed = spark.read.parquet(batch)
-    staged = append(staging_columns(typed), f"{run_dir}/stg_ventas")
-    cleaning.null_report(typed, "id_entrega", WIDE_COLUMNS).write.mode("append").parquet(f"{run_dir}/audit_nulos")
-    cleaning.row_counts(raw, typed, "id_entrega").write.mode("append").parquet(f"{run_dir}/audit_filas")
+    staged, _, _ = run_together(
+        lambda: append(staging_columns(typed), f"{run_dir}/stg_ventas"),
+        lambda: cleaning.null_report(typed, "id_entrega", WIDE_COLUMNS).write.mode("append").parquet(f"{run_dir}/audit_nulos"),
+        lambda: cleaning.row_counts(raw, typed, "id_entrega").write.mode("append").parquet(f"{run_dir}/audit_filas"),
+    )
     return {"staging": f"{run_dir}/stg_ventas", "rows": staged}
 
 

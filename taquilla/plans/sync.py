@@ -32,7 +32,7 @@ from taquilla.operators.kpis import kpis
 from taquilla.plans.reports import occupancy_city_year_columns
 from taquilla.plans.staging import append, existing_table, load_time, stage_wide_sales_into
 from taquilla.schema import DIMENSIONS, FACT, STAR_SCHEMAS, STAR_TABLES
-from taquilla.session import ensure_checkpoint_dir, new_run_dir
+from taquilla.session import ensure_checkpoint_dir, new_run_dir, run_together
 from taquilla.sources.star import Star, read_star, read_table
 
 
@@ -153,13 +153,21 @@ def sync(
     pending: dict[str, DataFrame] = {}
     sizes: dict[str, int] = {}
     broken: list[str] = []
-    for name, delta in W.deltas(sales, star).items():
-        sizes[name], bad = _write_pending(_stamp(delta, name, when, user_col), f"{work}/pending/{name}", name)
+    deltas = W.deltas(sales, star).items()
+
+    def pending_job(name: str, delta: DataFrame):
+        return lambda: _write_pending(_stamp(delta, name, when, user_col), f"{work}/pending/{name}", name)
+
+    results = run_together(
+        *[pending_job(name, delta) for name, delta in deltas],
+        lambda: W.room_quarantine(sales, star.dim_sala).write.parquet(f"{work}/quarantine_rooms"),
+    )
+    for (name, _), (rows, bad) in zip(deltas, results):
+        sizes[name] = rows
         if bad:
             broken.append(name)
         pending[name] = spark.read.parquet(f"{work}/pending/{name}")
     d = W.Deltas(**{n: pending[n].select(*W_COLUMNS[n]) for n in DIMENSIONS})
-    W.room_quarantine(sales, star.dim_sala).write.parquet(f"{work}/quarantine_rooms")
 
     W.sale_outcomes(sales, star, d).write.parquet(f"{work}/outcomes")
     outcomes = spark.read.parquet(f"{work}/outcomes")
@@ -171,16 +179,20 @@ def sync(
         sample = row_violations(pending[broken[0]], broken[0]).limit(5).collect()
         raise ConstraintViolation(f"pending rows break star rules, nothing written: {[tuple(r) for r in sample]}")
 
-    inserted = {}
-    for name in DIMENSIONS:
-        inserted[name] = store.append(name, pending[name]) if sizes[name] else 0
+    def dimension_append(name: str):
+        return lambda: store.append(name, pending[name]) if sizes[name] else 0
+
+    inserted = dict(zip(DIMENSIONS, run_together(*[dimension_append(n) for n in DIMENSIONS])))
     if stop_after_dimensions:
         inserted[FACT] = 0
     else:
-        inserted[FACT] = store.append(FACT, pending[FACT]) if sizes[FACT] else 0
-        outcomes.where(F.col("motivo").isNotNull() & (F.col("motivo") != "ya_cargado")).select(
-            "id_entrega", "archivo", "id_fact", "motivo"
-        ).write.mode("append").parquet(f"{store.root}/_quarantine")
+        rejected = outcomes.where(F.col("motivo").isNotNull() & (F.col("motivo") != "ya_cargado"))
+        inserted[FACT], _ = run_together(
+            lambda: store.append(FACT, pending[FACT]) if sizes[FACT] else 0,
+            lambda: rejected.select("id_entrega", "archivo", "id_fact", "motivo").write.mode("append").parquet(
+                f"{store.root}/_quarantine"
+            ),
+        )
     return SyncResult(inserted, outcomes.select("id_entrega", "archivo", "id_fact", "motivo"), work)
 
 

@@ -46,3 +46,17 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def run_together(*jobs):
+    """Run independent Spark actions from a few driver threads; return their results.
+
+    Small independent writes spend most of their time in per-job overhead;
+    submitted together, their tasks share the executors instead of waiting
+    in line. Any failure is raised after all have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(len(jobs), 8))) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-
 from pyspark.sql import DataFrame, SparkSession
 
-from taquilla.schema import STAR_TABLES
+from pyspark.sql import types as T
+
+from taquilla.schema import STAR_SCHEMAS, STAR_TABLES
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,30 +14,53 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-@dataclass(frozen=True)
 class Star:
-    """The five dimensions and the fact table as DataFrames."""
+    """The five dimensions and the fact table as DataFrames.
 
-    dim_tipo_sala: DataFrame
-    dim_fecha: DataFrame
-    dim_pelicula: DataFrame
-    dim_teatro: DataFrame
-    dim_sala: DataFrame
-    fact_ventas_boletos: DataFrame
+    Tables may be given as DataFrames or as zero-argument functions that
+    build them; a function runs on first use only, so a job that needs three
+    tables never lists or reads the other three.
+    """
 
-    @property
-    def fact(self) -> DataFrame:
-        return self.fact_ventas_boletos
+    def __init__(self, **tables):
+        missing = set(STAR_TABLES) - set(tables)
+        if missing:
+            raise ValueError(f"missing star tables: {sorted(missing)}")
+        self._tables = dict(tables)
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        t = self._tables[name]
+        if callable(t) and not isinstance(t, DataFrame):
+            t = self._tables[name] = t()
+        return t
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in STAR_TABLES:
+            raise AttributeError(name)
+        return self.table(name)
+
+    @property
+    def fact(self) -> DataFrame:
+        return self.table("fact_ventas_boletos")
 
     def with_tables(self, **tables: DataFrame) -> "Star":
-        return replace(self, **tables)
+        return Star(**{**self._tables, **tables})
+
+    def __repr__(self) -> str:
+        return f"Star({', '.join(STAR_TABLES)})"
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:
-    return Star(**{t: read_table(spark, folder, t) for t in STAR_TABLES})
+    """The star stored in ``folder``, each table read with its declared schema on first use."""
+    def reader(name: str):
+        return lambda: spark.read.schema(nullable_schema(name)).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+    return Star(**{t: reader(t) for t in STAR_TABLES})
+
+
+def nullable_schema(name: str) -> T.StructType:
+    """The declared schema of a star table with every column nullable, as files store it."""
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in STAR_SCHEMAS[name].fields])
 
 
 def write_star(star: Star, folder: str, mode: str = "overwrite") -> None:

@@ -177,15 +177,31 @@ def prepare_sales(raw: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ surrogate keys
 
 
-def number_new(members: DataFrame, key: str, current_max: Column, order: list[str]) -> DataFrame:
-    """Give new dimension members ids above the stored maximum.
+NUMBERING_BUCKETS = 1024
+
 
-    ``current_max`` is a one-row aggregate column; the window orders the new
-    members by natural key so ids are reproducible. Dimension deltas hold
-    only members never seen before, a small set per batch.
+def number_rows(rows: DataFrame, order: list[str], start: Column, key: str) -> DataFrame:
+    """Give ``rows`` distinct consecutive ids after ``start`` (a one-row ``_max``).
+
+    Rows are spread over hash buckets of their ``order`` columns; each
+    bucket numbers its rows in ``order`` after a running offset computed
+    from the small table of bucket sizes. No bucket holds more than its
+    share whatever the skew, and a recomputation gives the same ids.
     """
-    w = Window.orderBy(*order)
-    return members.withColumn(key, (current_max + F.row_number().over(w)).cast("bigint"))
+    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(NUMBERING_BUCKETS)))
+    sizes = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    w = Window.partitionBy("_bucket").orderBy(*order)
+    numbered = rows.join(F.broadcast(offsets), "_bucket").withColumn(
+        key, (start + F.col("_off") + F.row_number().over(w)).cast("bigint")
+    )
+    return numbered.drop("_bucket", "_off")
+
+
+def number_new(members: DataFrame, key: str, current_max: Column, order: list[str]) -> DataFrame:
+    """Give new dimension members ids above the stored maximum."""
+    return number_rows(members, order, current_max, key)
 
 
 def _max_id(dim: DataFrame, key: str) -> DataFrame:
@@ -425,18 +441,13 @@ def sale_outcomes(sales: DataFrame, star: Star, d: Deltas | None = None) -> Data
     return resolved.unionByName(rejected, allowMissingColumns=True)
 
 
-NUMBERING_BUCKETS = 1024
-
-
 def fact_increment(outcomes: DataFrame, fact: DataFrame, load_time: dt.datetime) -> DataFrame:
     """New fact rows: accepted records numbered above the stored ``id_fact``.
 
-    Rows are spread over hash buckets of their content (identical sales land
-    together, which is harmless as they are interchangeable); each bucket's
-    rows get consecutive numbers after a running offset computed from the
-    small table of bucket sizes. No bucket holds more than its share of the
-    batch, whatever the skew in dates or theatres, and the numbering is the
-    same on every recomputation.
+    Numbering runs in hash buckets of the row content (see
+    :func:`number_rows`), so a hot date or theatre does not land in one task;
+    identical sales share a bucket, which is harmless as they are
+    interchangeable.
     """
     rows = outcomes.where(F.col("motivo").isNull()).select(
         *FACT_MATCH,
@@ -444,19 +455,7 @@ def fact_increment(outcomes: DataFrame, fact: DataFrame, load_time: dt.datetime)
         F.coalesce(F.col("id_fact"), F.lit("")).alias("_src_id"),
     )
     order = [*FACT_MATCH, "_src", "_src_id"]
-    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(NUMBERING_BUCKETS)))
-    sizes = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_cnt").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
-    )
-    offsets = _with_max(offsets, fact, "id_fact")
-    w = Window.partitionBy("_bucket").orderBy(*order)
-    numbered = rows.join(F.broadcast(offsets), "_bucket").withColumn(
-        "id_fact", (F.col("_max") + F.col("_off") + F.row_number().over(w)).cast("bigint")
-    )
+    numbered = number_rows(attach_one_row(rows, _max_id(fact, "id_fact")), order, F.col("_max"), "id_fact")
     return numbered.select(
         "id_fact", *FACT_MATCH[:5], "boletos_vendidos", "precio_boleto",
         (F.col("boletos_vendidos") * F.col("precio_boleto")).cast("decimal(12,2)").alias("ingreso_total"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from taquilla.sources import inbox
 from taquilla.sources.star import read_table
 
 SALES_TABLES = ("ventas_crudas", "ventas_naturales", "ventas_claves")
+log = logging.getLogger(__name__)
 
 
 def inbox_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +58,21 @@ def ingest_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
             spark, loaded("ventas_naturales"), folder, f"{run}/stg_fact_ventas_boletos"
         ),
     )
-    if wide["rows"] > 0:
+    # Only layouts carrying every column the sync needs are synced; the
+    # others are reported as skipped, with the columns they lack.
+    staged = {
+        "stg_ventas": wide["staging"],
+        "stg_ventas_ids": f"{run}/stg_ventas_ids",
+        "stg_fact_ventas_boletos": f"{run}/stg_fact_ventas_boletos",
+    }
+    present = {t: p for t, p in staged.items() if staging.existing_table(spark, p) is not None}
+    missing = staging.staging_gate({t: spark.read.parquet(p).columns for t, p in present.items()})
+    for table, cols in missing.items():
+        if cols:
+            log.warning("star sync skipped for %s: missing columns %s", table, ", ".join(cols))
+    spark.createDataFrame([(t, c) for t, cols in missing.items() for c in cols], "tabla string, columna string") \
+        .write.parquet(f"{run}/_sync_omitido")
+    if wide["rows"] > 0 and not missing.get("stg_ventas"):
         store = StarStore.open(spark, f"{run}/star", base=folder)
         sync(store, spark.read.parquet(wide["staging"]))
 

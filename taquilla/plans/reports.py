@@ -69,6 +69,23 @@ def occupancy_by_theatre(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
+def occupancy_by_zone_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Seat occupancy with status and colour per theatre zone and month.
+
+    Zones split the big cities into districts, so this page shows where in a
+    city the seats go unsold and in which months.
+    """
+    df = kpis(
+        _star(spark, folder),
+        ["tickets", "seats", "occupancy_pct", "occupancy_status", "occupancy_color"],
+        by=["zona", "anio", "mes"],
+    )
+    return _renamed(df, {
+        "zona": "zona", "anio": "anio", "mes": "mes", "tickets": "boletos", "seats": "aforo",
+        "occupancy_pct": "ocupacion_pct", "occupancy_status": "estado", "occupancy_color": "color",
+    })
+
+
 def kpi_base_by_city_month(spark: SparkSession, folder: str) -> DataFrame:
     """Additive bases (tickets, revenue, showings, seats) per city and month."""
     df = kpis(_star(spark, folder), ["tickets", "revenue", "showings", "seats"], by=["ciudad", "anio", "mes"])
@@ -445,6 +462,22 @@ r AS (SELECT ciudad, boletos, DENSE_RANK() OVER (ORDER BY boletos DESC)::INT AS
 SELECT * FROM r WHERE ciudad IN ('Cali', 'Pasto', 'Tunja')
 """
 
+OCCUPANCY_BY_ZONE_MONTH_SQL = f"""
+WITH b AS (
+  SELECT t.zona, d.anio, d.mes, SUM(f.boletos_vendidos)::BIGINT AS boletos, SUM(s.capacidad)::BIGINT AS aforo
+  FROM fact_ventas_boletos f
+  JOIN dim_teatro t ON t.id_teatro = f.id_teatro
+  JOIN dim_fecha d ON d.id_fecha = f.id_fecha
+  JOIN dim_sala s ON s.id_sala = f.id_sala
+  GROUP BY 1, 2, 3)
+SELECT zona, anio::INT AS anio, mes::INT AS mes, boletos, aforo,
+  {_OCC.format(t="boletos", k="aforo")} AS ocupacion_pct,
+  CASE WHEN 100 * boletos >= 70 * aforo THEN '✅ Meta cumplida' ELSE '⚠️ Bajo meta' END AS estado,
+  CASE WHEN 100 * boletos >= 70 * aforo THEN '#27AE60' WHEN 100 * boletos >= 55 * aforo THEN '#F39C12'
+       ELSE '#E74C3C' END AS color
+FROM b
+"""
+
 STAR_VIEW_SQL = """
 SELECT f.id_fact, p.titulo, p.genero, p.clasificacion, t.nombre_teatro, t.ciudad, t.zona, s.numero_sala, s.capacidad,
   d.fecha, d.anio, d.mes, d.dia_semana, ts.tipo, f.boletos_vendidos, f.precio_boleto, f.ingreso_total

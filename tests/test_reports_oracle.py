@@ -12,6 +12,7 @@ CASES = [
     (reports.revenue_growth_by_year, reports.REVENUE_GROWTH_BY_YEAR_SQL),
     (reports.city_rank_for_selected_cities, reports.CITY_RANK_FOR_SELECTED_CITIES_SQL),
     (reports.star_view_job, reports.STAR_VIEW_SQL),
+    (reports.occupancy_by_zone_month, reports.OCCUPANCY_BY_ZONE_MONTH_SQL),
     (reports.city_kpis, reports.CITY_KPIS_SQL),
     (reports.daily_tickets_prior_year, reports.DAILY_TICKETS_PRIOR_YEAR_SQL),
     (reports.revenue_growth_by_month, reports.REVENUE_GROWTH_BY_MONTH_SQL),

@@ -92,3 +92,30 @@ def ingest_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(total).cast("bigint").alias("filas_cargadas"),
         exit_code(F.col("archivos_procesados"), F.col("archivos_fallidos")).alias("codigo_salida"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# Plain SQL over the arrivals and sales tables stating what the manifest jobs
+# return; the tests compare the two.
+
+_DROP_SQL = "regexp_full_match(ruta, 'entrada/[^/]+') AND lower(regexp_extract(ruta, '\\.([^./]*)$', 1)) IN ('csv', 'xlsx', 'xls', 'json')"
+
+INBOX_SCAN_SQL = f"""
+SELECT id_entrega, ruta,
+  regexp_replace(regexp_extract(ruta, '([^/]*)$', 1), '\\.[^.]*$', '') AS tabla,
+  lower(regexp_extract(ruta, '\\.([^./]*)$', 1)) AS formato
+FROM entregas WHERE {_DROP_SQL}
+"""
+
+LOAD_REPORT_SQL = f"""
+WITH n AS (
+  SELECT id_entrega, COUNT(*) AS filas FROM (
+    SELECT id_entrega FROM ventas_crudas UNION ALL SELECT id_entrega FROM ventas_naturales
+    UNION ALL SELECT id_entrega FROM ventas_claves) GROUP BY 1)
+SELECT e.id_entrega, e.ruta, COALESCE(n.filas, 0)::BIGINT AS filas,
+  CASE WHEN COALESCE(n.filas, 0) > 0 THEN 'cargado' ELSE 'fallido' END AS estado,
+  CASE WHEN COALESCE(n.filas, 0) > 0 THEN NULL WHEN e.bytes = 0 THEN 'vacio'
+       WHEN lower(regexp_extract(e.ruta, '\\.([^./]*)$', 1)) = 'xls' THEN 'no_soportado' ELSE 'ilegible' END AS motivo
+FROM entregas e LEFT JOIN n ON n.id_entrega = e.id_entrega
+WHERE {_DROP_SQL.replace("ruta", "e.ruta")}
+"""

@@ -15,6 +15,7 @@ from taquilla.operators import cleaning
 from taquilla.operators import lookups as L
 from taquilla.operators import warehouse as W
 from taquilla.operators.joins import attach_one_row, maybe_broadcast
+from taquilla.plans.rules_sql import WS_SQL, clean_sql, date_sql, key_sql, whole_sql
 from taquilla.plans.staging import clean_natural
 from taquilla.schema import WIDE_COLUMNS
 from taquilla.sources.star import read_star, read_table
@@ -193,3 +194,71 @@ def collated_theatre_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.join(maybe_broadcast(stored, bound=star.dim_teatro), W.THEATRE_MATCH, "left").select(
         "nombre_teatro", "ciudad", "id_teatro"
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# Plain SQL over the raw and star tables (views under their names) stating
+# what the steps above return; the tests compare the two.
+
+CLEAN_STRINGS_SQL = "SELECT id_entrega, " + ", ".join(
+    f"{clean_sql(c)} AS {c}" for c in ("archivo", *WIDE_COLUMNS)
+) + " FROM ventas_crudas"
+
+DROP_EMPTY_ROWS_SQL = f"SELECT * FROM ventas_crudas WHERE COALESCE({', '.join(WIDE_COLUMNS)}) IS NOT NULL"
+
+DROP_DUPLICATE_ROWS_SQL = "SELECT DISTINCT * FROM ventas_crudas"
+
+DERIVE_DATE_KEY_SQL = f"""
+SELECT id_entrega, {clean_sql("fecha")} AS fecha,
+  (year({date_sql("fecha")}) * 10000 + month({date_sql("fecha")}) * 100 + day({date_sql("fecha")}))::BIGINT AS id_fecha
+FROM ventas_naturales
+"""
+
+NORMALIZE_ROOM_TYPE_SQL = f"""
+SELECT tipo,
+  CASE WHEN upper(trim(tipo, {WS_SQL})) IN ('2D', '3D', 'VIP', 'XD') THEN upper(trim(tipo, {WS_SQL})) END AS tipo_normalizado,
+  COUNT(*)::BIGINT AS filas
+FROM ventas_naturales GROUP BY tipo
+"""
+
+LOOKUP_FILM_SQL = f"""
+SELECT v.id_entrega, v.titulo, p.id_pelicula
+FROM (SELECT id_entrega, {clean_sql("titulo")} AS titulo FROM ventas_naturales) v
+LEFT JOIN dim_pelicula p ON p.titulo = v.titulo
+"""
+
+LOOKUP_THEATRE_SQL = f"""
+SELECT v.id_entrega, v.nombre_teatro, v.ciudad, t.id_teatro
+FROM (SELECT id_entrega, {clean_sql("nombre_teatro")} AS nombre_teatro, {clean_sql("ciudad")} AS ciudad FROM ventas_naturales) v
+LEFT JOIN dim_teatro t ON t.nombre_teatro = v.nombre_teatro AND t.ciudad = v.ciudad
+"""
+
+LOOKUP_ROOM_SQL = f"""
+SELECT v.id_entrega, v.titulo, v.numero_sala, s.id_sala
+FROM (SELECT id_entrega, {clean_sql("titulo")} AS titulo, {whole_sql("numero_sala")} AS numero_sala FROM ventas_naturales) v
+LEFT JOIN dim_sala s ON s.titulo = v.titulo AND s.numero_sala = v.numero_sala
+"""
+
+LOOKUP_ROOM_TYPE_SQL = f"""
+SELECT v.id_entrega, v.tipo, t.id_tipo_sala
+FROM (SELECT id_entrega, CASE WHEN upper(trim(tipo, {WS_SQL})) IN ('2D', '3D', 'VIP', 'XD')
+        THEN upper(trim(tipo, {WS_SQL})) END AS tipo FROM ventas_naturales) v
+LEFT JOIN dim_tipo_sala t ON t.tipo = v.tipo
+"""
+
+COLLATED_THEATRE_LOOKUP_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT nombre_teatro, ciudad FROM ventas_crudas
+  WHERE length(trim(nombre_teatro, {WS_SQL})) > 0 AND length(trim(ciudad, {WS_SQL})) > 0),
+s AS (SELECT {key_sql("nombre_teatro")} AS kn, {key_sql("ciudad")} AS kc, MIN(id_teatro) AS id_teatro FROM dim_teatro GROUP BY 1, 2)
+SELECT p.nombre_teatro, p.ciudad, s.id_teatro
+FROM p LEFT JOIN s ON s.kn = {key_sql("p.nombre_teatro")} AND s.kc = {key_sql("p.ciudad")}
+"""
+
+INFER_NUMERIC_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS columna, COUNT(*)::BIGINT AS filas,
+  COUNT_IF(regexp_full_match({clean_sql(c)}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))::BIGINT AS numericos,
+  COUNT_IF(regexp_full_match({clean_sql(c)}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')) * 10 >= COUNT(*) * 7 AS numerica
+FROM ventas_crudas"""
+    for c in ("archivo", *WIDE_COLUMNS)
+)

@@ -30,6 +30,7 @@ from taquilla.operators import warehouse as W
 from taquilla.operators.integrity import row_violations, violation_list
 from taquilla.operators.kpis import kpis
 from taquilla.plans.reports import occupancy_city_year_columns
+from taquilla.plans.rules_sql import WS_SQL, clean_sql, date_sql, key_sql, whole_sql
 from taquilla.plans.staging import append, existing_table, load_time, stage_wide_sales_into
 from taquilla.schema import DIMENSIONS, FACT, STAR_SCHEMAS, STAR_TABLES
 from taquilla.session import ensure_checkpoint_dir, new_run_dir, run_together
@@ -380,41 +381,14 @@ def create_star(spark: SparkSession, folder: str) -> DataFrame:
 # matching rules are spelled out again in SQL so the tests compare two
 # independent formulations.
 
-_WS = "||".join(f"chr({c})" for c in (9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288))
-_TRIMMED = "replace(replace(replace(trim({x}, " + _WS + "), chr(9), ' '), chr(10), ' '), chr(13), ' ')"
-
-
-def _clean_sql(x: str) -> str:
-    t = _TRIMMED.format(x=x)
-    return f"(CASE WHEN {t} IN ('nan', 'None', '') THEN NULL ELSE {t} END)"
-
-
-def _key_sql(x: str) -> str:
-    return f"lower(strip_accents(trim({x}, {_WS})))"
-
-
-def _whole_sql(x: str) -> str:
-    v = _clean_sql(x)
-    d = f"TRY_CAST({v} AS DOUBLE)"
-    return (f"(CASE WHEN regexp_full_match({v}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
-            f"AND {d} = floor({d}) THEN {d}::BIGINT END)")
-
-
-def _date_sql(x: str) -> str:
-    v = _clean_sql(x)
-    fmts = ["%Y-%m-%d", "%d/%m/%Y", "%d-%m-%Y", "%d.%m.%Y"]
-    tries = [f"try_strptime({v}, '{f}')" for f in fmts] + [f"try_strptime({v}, '{f} %H:%M:%S')" for f in fmts]
-    return f"CAST(COALESCE({', '.join(tries)}) AS DATE)"
-
-
 DIM_ROOM_TYPE_DELTA_SQL = f"""
-WITH t AS (SELECT DISTINCT upper(trim(tipo_sala, {_WS})) AS tipo FROM ventas_crudas)
+WITH t AS (SELECT DISTINCT upper(trim(tipo_sala, {WS_SQL})) AS tipo FROM ventas_crudas)
 SELECT (CASE tipo WHEN '2D' THEN 1 WHEN '3D' THEN 2 WHEN 'VIP' THEN 3 ELSE 4 END)::BIGINT AS id_tipo_sala, tipo
 FROM t WHERE tipo IN ('2D', '3D', 'VIP', 'XD') AND tipo NOT IN (SELECT tipo FROM dim_tipo_sala)
 """
 
 DIM_DATE_DELTA_SQL = f"""
-WITH r AS (SELECT {_date_sql("fecha_funcion")} AS fecha, {_clean_sql("dia_semana")} AS dia FROM ventas_crudas),
+WITH r AS (SELECT {date_sql("fecha_funcion")} AS fecha, {clean_sql("dia_semana")} AS dia FROM ventas_crudas),
 g AS (SELECT fecha, min(dia) AS dia FROM r WHERE fecha IS NOT NULL GROUP BY 1)
 SELECT (year(fecha) * 10000 + month(fecha) * 100 + day(fecha))::BIGINT AS id_fecha, fecha, year(fecha)::INT AS anio,
   month(fecha)::INT AS mes, day(fecha)::INT AS dia, COALESCE(dia, dayname(fecha)) AS dia_semana
@@ -423,37 +397,37 @@ FROM g WHERE fecha NOT IN (SELECT fecha FROM dim_fecha)
 
 DIM_THEATRE_DELTA_SQL = f"""
 WITH r AS (
-  SELECT {_clean_sql("nombre_teatro")} AS n, {_clean_sql("ciudad")} AS c, {_clean_sql("zona")} AS z FROM ventas_crudas),
+  SELECT {clean_sql("nombre_teatro")} AS n, {clean_sql("ciudad")} AS c, {clean_sql("zona")} AS z FROM ventas_crudas),
 g AS (
-  SELECT {_key_sql("n")} AS kn, {_key_sql("c")} AS kc, min(n) AS nombre_teatro, min(c) AS ciudad, min(z) AS zona
+  SELECT {key_sql("n")} AS kn, {key_sql("c")} AS kc, min(n) AS nombre_teatro, min(c) AS ciudad, min(z) AS zona
   FROM r WHERE n IS NOT NULL AND c IS NOT NULL AND z IS NOT NULL GROUP BY 1, 2),
-e AS (SELECT DISTINCT {_key_sql("nombre_teatro")} AS kn, {_key_sql("ciudad")} AS kc FROM dim_teatro)
+e AS (SELECT DISTINCT {key_sql("nombre_teatro")} AS kn, {key_sql("ciudad")} AS kc FROM dim_teatro)
 SELECT nombre_teatro, ciudad, zona FROM g ANTI JOIN e USING (kn, kc)
 """
 
 DIM_FILM_DELTA_SQL = f"""
 WITH r AS (
-  SELECT {_clean_sql("titulo_pelicula")} AS t, {_clean_sql("genero")} AS g, {_clean_sql("clasificacion")} AS c,
-    {_whole_sql("duracion_minutos")} AS d, {_date_sql("fecha_estreno_pelicula")} AS e
+  SELECT {clean_sql("titulo_pelicula")} AS t, {clean_sql("genero")} AS g, {clean_sql("clasificacion")} AS c,
+    {whole_sql("duracion_minutos")} AS d, {date_sql("fecha_estreno_pelicula")} AS e
   FROM ventas_crudas),
 q AS (SELECT * FROM r WHERE t IS NOT NULL AND g IS NOT NULL AND c IS NOT NULL AND d BETWEEN 1 AND 600 AND e IS NOT NULL),
 k AS (
-  SELECT {_key_sql("t")} AS kt, {_key_sql("g")} AS kg, {_key_sql("c")} AS kc, d, e,
+  SELECT {key_sql("t")} AS kt, {key_sql("g")} AS kg, {key_sql("c")} AS kc, d, e,
     min(t) AS titulo, min(g) AS genero, min(c) AS clasificacion FROM q GROUP BY 1, 2, 3, 4, 5),
 x AS (
-  SELECT DISTINCT {_key_sql("titulo")} AS kt, {_key_sql("genero")} AS kg, {_key_sql("clasificacion")} AS kc,
+  SELECT DISTINCT {key_sql("titulo")} AS kt, {key_sql("genero")} AS kg, {key_sql("clasificacion")} AS kc,
     duracion::BIGINT AS d, fecha_estreno AS e FROM dim_pelicula)
 SELECT titulo, genero, clasificacion, d::INT AS duracion, e AS fecha_estreno FROM k ANTI JOIN x USING (kt, kg, kc, d, e)
 """
 
 DIM_ROOM_DELTA_SQL = f"""
 WITH r AS (
-  SELECT {_clean_sql("titulo_pelicula")} AS t, {_whole_sql("numero_sala")} AS n, {_whole_sql("capacidad_sala")} AS c
+  SELECT {clean_sql("titulo_pelicula")} AS t, {whole_sql("numero_sala")} AS n, {whole_sql("capacidad_sala")} AS c
   FROM ventas_crudas),
 k AS (
-  SELECT {_key_sql("t")} AS kt, n, c, min(t) AS titulo FROM r
+  SELECT {key_sql("t")} AS kt, n, c, min(t) AS titulo FROM r
   WHERE t IS NOT NULL AND n > 0 AND c BETWEEN 1 AND 1000 GROUP BY 1, 2, 3),
-x AS (SELECT DISTINCT {_key_sql("titulo")} AS kt, numero_sala::BIGINT AS n, capacidad::BIGINT AS c FROM dim_sala)
+x AS (SELECT DISTINCT {key_sql("titulo")} AS kt, numero_sala::BIGINT AS n, capacidad::BIGINT AS c FROM dim_sala)
 SELECT titulo, n::INT AS numero_sala, c::INT AS capacidad FROM k ANTI JOIN x USING (kt, n, c)
 WHERE length(titulo) <= 100
 """

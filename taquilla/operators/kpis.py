@@ -238,8 +238,7 @@ def measure_rows(
     for d, p in small:
         rows = rows.join(p, DIM_KEY[d], "inner")
     if big:
-        known = [c for c in rows.columns if not c.startswith("_") and c not in {DIM_KEY[d] for d, _ in small}]
-        keep = sorted(set(known) | {DIM_KEY[d] for d, _ in big})
+        keep = list(dict.fromkeys([a for a in attrs if a in rows.columns] + [DIM_KEY[d] for d, _ in big]))
         rows = rows.groupBy(*keep).agg(
             F.sum("_t").alias("_t"), F.sum("_r").alias("_r"), F.sum("_n").alias("_n")
         )
@@ -296,9 +295,13 @@ def kpis(
     measures: Iterable[str],
     by: Iterable[str] = (),
     filters: Filters | None = None,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Compute ``measures`` for each group of ``by`` under ``filters``.
 
+    ``max_broadcast_rows`` overrides the size bound under which dimensions
+    are broadcast (0 forces every dimension join to shuffle).
+
     Returns one row per group with sales (and, for prior-year measures, per
     group with prior-year sales): the ``by`` columns followed by one column
     per measure, named by its key.
@@ -321,7 +324,7 @@ def kpis(
     attrs = list(dict.fromkeys(
         by + list(filters) + members + (["fecha"] if prior else []) + (["dia_semana"] if labels else [])
     ))
-    rows = measure_rows(star, attrs, seats=seats)
+    rows = measure_rows(star, attrs, seats=seats, max_broadcast_rows=max_broadcast_rows)
     non_date = [a for a in filters if a not in DATE_ATTRIBUTES]
     dated = [a for a in filters if a in DATE_ATTRIBUTES]
     base = _apply(rows, filters, only=non_date, skip=deferred)
@@ -376,7 +379,9 @@ def kpis(
     # Premium and standard revenue replace the room-type filter and grouping.
     if premium:
         pby = [b for b in by if b != "tipo"]
-        prem_rows = measure_rows(star, list(dict.fromkeys(pby + [f for f in filters if f != "tipo"] + ["tipo"])))
+        prem_rows = measure_rows(
+            star, list(dict.fromkeys(pby + [f for f in filters if f != "tipo"] + ["tipo"])), max_broadcast_rows=max_broadcast_rows
+        )
         prem_rows = _apply(prem_rows, filters, skip={"tipo"})
         prem_rows, pkeys = _keyed(prem_rows, pby)
         prem = prem_rows.groupBy(*pkeys).agg(

@@ -104,3 +104,11 @@ def test_premium_replaces_room_type(star):
 def test_rank_filter_is_lifted(star):
     rows = kpis(star, ["tickets", "city_rank"], by=["ciudad"], filters={"ciudad": ["Cali"]}).collect()
     assert [(r.ciudad, r.tickets, r.city_rank) for r in rows] == [("Cali", 40, 3)]
+
+
+def test_shuffle_path_gives_same_answers(star):
+    by = ["id_teatro", "ciudad", "anio"]
+    ms = ["tickets", "seats", "mean_occupancy_pct", "revenue", "revenue_prior_year", "city_rank", "top_film"]
+    broadcast = sorted(map(tuple, kpis(star, ms, by=by).collect()), key=repr)
+    shuffled = sorted(map(tuple, kpis(star, ms, by=by, max_broadcast_rows=0).collect()), key=repr)
+    assert broadcast == shuffled

@@ -71,3 +71,15 @@ def test_inbox_rules(spark):
     counts = spark.createDataFrame([(1, 3)], "id_entrega long, filas long")
     report = {r.id_entrega: (r.estado, r.motivo) for r in inbox.load_report(manifest, counts).collect()}
     assert report == {1: ("cargado", None), 4: ("fallido", "no_soportado"), 5: ("fallido", "vacio"), 6: ("fallido", "ilegible")}
+
+
+def test_manifest_of_a_real_folder(spark, tmp_path):
+    inbox_dir = tmp_path / "entrada"
+    (inbox_dir / "respaldo").mkdir(parents=True)
+    (inbox_dir / "ventas_01.CSV").write_text("a\n1\n")
+    (inbox_dir / "notas.txt").write_text("texto")
+    (inbox_dir / "respaldo" / "viejo.csv").write_text("a\n2\n")
+    manifest = inbox.folder_manifest(spark, str(inbox_dir))
+    assert sorted(r.ruta for r in manifest.collect()) == ["entrada/notas.txt", "entrada/respaldo/viejo.csv", "entrada/ventas_01.CSV"]
+    scan = inbox.inbox_scan(manifest).collect()
+    assert [(r.ruta, r.tabla, r.formato) for r in scan] == [("entrada/ventas_01.CSV", "ventas_01", "csv")]

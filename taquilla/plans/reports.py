@@ -282,6 +282,24 @@ def premium_share_by_city_year(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
+def premium_share_by_theatre(spark: SparkSession, folder: str) -> DataFrame:
+    """Premium-room revenue share per theatre against the 40% target.
+
+    Shows which venues already earn most from VIP and XD rooms and which are
+    candidates for converting standard rooms.
+    """
+    df = kpis(
+        _star(spark, folder),
+        ["revenue", "premium_revenue", "standard_revenue", "premium_share_pct", "premium_status", "premium_color"],
+        by=["id_teatro", "nombre_teatro", "ciudad"],
+    )
+    return _renamed(df, {
+        "id_teatro": "id_teatro", "nombre_teatro": "nombre_teatro", "ciudad": "ciudad", "revenue": "ingresos",
+        "premium_revenue": "ingresos_premium", "standard_revenue": "ingresos_estandar",
+        "premium_share_pct": "pct_premium", "premium_status": "estado", "premium_color": "color",
+    })
+
+
 # ------------------------------------------------------------ cities
 
 
@@ -478,6 +496,24 @@ SELECT zona, anio::INT AS anio, mes::INT AS mes, boletos, aforo,
 FROM b
 """
 
+PREMIUM_SHARE_BY_THEATRE_SQL = """
+WITH b AS (
+  SELECT t.id_teatro, t.nombre_teatro, t.ciudad, SUM(f.ingreso_total) AS ingresos,
+    SUM(CASE WHEN ts.tipo IN ('VIP', 'XD') THEN f.ingreso_total END) AS prem,
+    SUM(CASE WHEN ts.tipo IN ('2D', '3D') THEN f.ingreso_total END) AS std
+  FROM fact_ventas_boletos f
+  JOIN dim_teatro t ON t.id_teatro = f.id_teatro
+  JOIN dim_tipo_sala ts ON ts.id_tipo_sala = f.id_tipo_sala
+  GROUP BY 1, 2, 3)
+SELECT id_teatro, nombre_teatro, ciudad, ingresos::DECIMAL(22,2) AS ingresos, prem::DECIMAL(22,2) AS ingresos_premium,
+  std::DECIMAL(22,2) AS ingresos_estandar,
+  CASE WHEN ingresos = 0 THEN 0.0 ELSE 100 * COALESCE(prem, 0)::DOUBLE / ingresos::DOUBLE END AS pct_premium,
+  CASE WHEN ingresos <> 0 AND 100 * COALESCE(prem, 0) >= 40 * ingresos THEN '✅ Salas premium superaron meta'
+       ELSE '⚠️ Salas premium bajo meta 40%' END AS estado,
+  CASE WHEN ingresos <> 0 AND 100 * COALESCE(prem, 0) >= 40 * ingresos THEN '#27AE60' ELSE '#E74C3C' END AS color
+FROM b
+"""
+
 STAR_VIEW_SQL = """
 SELECT f.id_fact, p.titulo, p.genero, p.clasificacion, t.nombre_teatro, t.ciudad, t.zona, s.numero_sala, s.capacidad,
   d.fecha, d.anio, d.mes, d.dia_semana, ts.tipo, f.boletos_vendidos, f.precio_boleto, f.ingreso_total

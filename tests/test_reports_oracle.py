@@ -13,6 +13,7 @@ CASES = [
     (reports.city_rank_for_selected_cities, reports.CITY_RANK_FOR_SELECTED_CITIES_SQL),
     (reports.star_view_job, reports.STAR_VIEW_SQL),
     (reports.occupancy_by_zone_month, reports.OCCUPANCY_BY_ZONE_MONTH_SQL),
+    (reports.premium_share_by_theatre, reports.PREMIUM_SHARE_BY_THEATRE_SQL),
     (reports.city_kpis, reports.CITY_KPIS_SQL),
     (reports.daily_tickets_prior_year, reports.DAILY_TICKETS_PRIOR_YEAR_SQL),
     (reports.revenue_growth_by_month, reports.REVENUE_GROWTH_BY_MONTH_SQL),

@@ -244,12 +244,14 @@ def measure_rows(
         )
         for d, p in big:
             rows = rows.join(p, DIM_KEY[d], "inner")
+    extra = []
     if seats:
         cap = F.col("capacidad")
-        rows = rows.withColumn("_k", (F.col("_n") * cap).cast("bigint")).withColumn(
-            "_q", F.when(cap > 0, F.col("_t") * F.lit(100.0) / cap).otherwise(F.lit(0.0))
-        )
-    return rows.select(*attrs, *[c for c in rows.columns if c.startswith("_")])
+        extra = [
+            (F.col("_n") * cap).cast("bigint").alias("_k"),
+            F.when(cap > 0, F.col("_t") * F.lit(100.0) / cap).otherwise(F.lit(0.0)).alias("_q"),
+        ]
+    return rows.select(*attrs, "_t", "_r", "_n", *extra)
 
 
 def shift_one_year(rows: DataFrame, calendar: DataFrame, day_grain: bool, want: Iterable[str]) -> DataFrame:

@@ -1,0 +1,18 @@
+"""Tables that an operator writes between its steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from taquilla.session import new_run_dir
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared work folder, to be read from there.
+
+    Later steps start from the files, so a lost executor repeats none of the
+    work before them.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

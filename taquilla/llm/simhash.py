@@ -10,6 +10,7 @@ all candidates together, and the full fingerprints decide.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from taquilla.llm.components import connected_components
 from taquilla.llm.tables import saved
+from taquilla.session import spread
 
 BITS = 64
 #: Hashes whose bits are summed at a time.
@@ -59,23 +61,38 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
     return F.pandas_udf(of, "long")(text)
 
 
-def segment_count(max_distance: int) -> int:
-    """The fewest segments of which one must differ in one bit at most."""
-    return max_distance // 2 + 1
+def segments(max_distance: int) -> list[tuple[int, int]]:
+    """First and last-plus-one bits of the fewest segments of which one must differ in one bit at most."""
+    n = max_distance // 2 + 1
+    edges = [BITS * i // n for i in range(n + 1)]
+    return list(zip(edges, edges[1:]))
 
 
-def variants(bits: Column, max_distance: int) -> Column:
-    """The index keys of a fingerprint: for each bit, its segment without that bit."""
-    n = segment_count(max_distance)
-    edges = [BITS * i // n for i in range(n + 1)]
-    keys = []
-    for low, high in zip(edges, edges[1:]):
-        segment = (1 << high) - (1 << low)
-        for bit in range(low, high):
-            mask = segment & ~(1 << bit)
-            kept = F.shiftrightunsigned(bits.bitwiseAND(F.lit(mask - (1 << BITS) if mask >> 63 else mask)), low)
-            keys.append(F.struct(F.lit(bit).cast("byte").alias("wildcard"), kept.alias("rest")))
-    return F.array(*keys)
+def kept_bits(bits: Column, low: int, high: int, wildcard: int | None = None) -> Column:
+    """The bits from ``low`` to below ``high``, but for the wildcard."""
+    mask = (1 << high) - (1 << low) - (0 if wildcard is None else 1 << wildcard)
+    signed = mask - (1 << BITS) if mask >> 63 else mask
+    return F.shiftrightunsigned(bits.bitwiseAND(F.lit(signed).cast("long")), low)
+
+
+def variants(bits: Column, low: int, high: int) -> list[Column]:
+    """Index keys of one segment: each of its bits in turn left out."""
+    return [
+        F.struct(F.lit(bit).cast("byte").alias("wildcard"), kept_bits(bits, low, high, bit).alias("rest"))
+        for bit in range(low, high)
+    ]
+
+
+def crowded_buckets(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Index keys that over ``BLOCK`` fingerprints share, and into how many ``blocks`` to cut each.
+
+    A bucket holds two values of a segment, so the counts of these are enough.
+    """
+    parts = []
+    for low, high in segments(max_distance):
+        often = prints.groupBy(kept_bits(F.col("bits"), low, high)).agg(F.count("*").alias("n"), F.min("bits").alias("bits"))
+        parts.append(often.where(F.col("n") > BLOCK // 2).select("n", F.explode(F.array(*variants(F.col("bits"), low, high))).alias("key")))
+    return reduce(DataFrame.union, parts).groupBy("key").agg((F.ceil(F.sum("n") / BLOCK) + 1).cast("int").alias("blocks"))
 
 
 def close_pairs(found: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,17 +124,19 @@ def close_links(prints: DataFrame, max_distance: int = 4) -> DataFrame:
     over ``BLOCK`` fingerprints are cut into blocks, and each two blocks are
     compared by a task of their own.
     """
-    keyed = prints.select("bits", F.explode(variants(F.col("bits"), max_distance)).alias("key"))
-    counts = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = keyed.join(counts, "key").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-    block = F.pmod(F.xxhash64("bits"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = (
-        shared.select("key", "bits", block.alias("own"), other.alias("other"))
-        .select("bits", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
-        .repartition("cell")
-        .sortWithinPartitions("cell")
-    )
+    keys = [k for low, high in segments(max_distance) for k in variants(F.col("bits"), low, high)]
+    crowded = saved(crowded_buckets(prints, max_distance), "crowded-buckets")
+    keyed = spread(prints).select("bits", F.explode(F.array(*keys)).alias("key"))
+    if crowded.isEmpty():
+        cells = keyed.select("bits", F.xxhash64("key").alias("cell"))
+    else:
+        blocks = F.coalesce("blocks", F.lit(1))
+        cells = (
+            keyed.join(crowded, "key", "left")
+            .select("key", "bits", F.pmod(F.xxhash64("bits"), blocks).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+            .select("bits", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
+        )
+    dealt = cells.repartition("cell").sortWithinPartitions("cell")
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = pd.DataFrame({"bits": pd.Series(dtype="int64"), "cell": pd.Series(dtype="int64")})
@@ -187,7 +206,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str
         docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), fingerprint(F.col(text_col), shingle_words).alias("bits")),
         "fingerprints",
     )
-    prints = rows.groupBy("bits").agg(F.min("id").alias("first"))
+    prints = saved(rows.groupBy("bits").agg(F.min("id").alias("first")), "distinct-fingerprints")
     groups = connected_components(close_links(prints.select("bits"), max_distance))
     named = prints.join(groups, prints["bits"] == groups["node"], "left").select(
         prints["bits"], "first", F.coalesce("component", prints["bits"]).alias("group")

@@ -111,3 +111,15 @@ def test_links_within_a_large_bucket_connect_every_chain():
     assert len(a) < len(found) and (np.bitwise_count(a ^ b) <= 2).all()
     whole = components({i: int(x) for i, x in enumerate(found)}, 2)
     assert len(found) - len(a) == len(set(whole.values()))
+
+
+def test_crowded_buckets_are_cut_into_blocks(spark, monkeypatch):
+    from taquilla.llm import simhash
+
+    rng = random.Random(9)
+    prints = {i: rng.choice((0, 0, 7 << 40)) ^ sum({1 << rng.randrange(30, 64) for _ in range(4)}) for i in range(300)}
+    df = spark.createDataFrame([(p - (1 << 64) if p >> 63 else p,) for p in set(prints.values())], "bits long")
+    whole = {(r.node, r.component) for r in simhash.connected_components(simhash.close_links(df)).collect()}
+    monkeypatch.setattr(simhash, "BLOCK", 20)
+    assert not simhash.crowded_buckets(df, 4).isEmpty()
+    assert whole == {(r.node, r.component) for r in simhash.connected_components(simhash.close_links(df)).collect()}

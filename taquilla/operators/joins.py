@@ -1,40 +1,28 @@
-"""Size-checked dimension joins."""
+"""Size checks for broadcasts, and joins that treat nulls or single rows specially."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension projection we replicate to every executor. Beyond it the
-# join shuffles (and adaptive execution may still pick a broadcast at run time).
-MAX_BROADCAST_ROWS = 1_000_000
 
+# Largest table, in bytes of its values, that is sent whole to every executor.
+MAX_BROADCAST_BYTES = 64 * 2**20
 
-_checked: dict[tuple[int, int], bool] = {}
+_measured: dict[tuple, int] = {}
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when the values of ``df`` take at most ``max_bytes``.
 
-    Reads at most ``max_rows + 1`` rows per partition, so the check stays
-    cheap however large the table is. The answer is remembered per plan
-    (``semanticHash``) for the life of the process.
+    The size is measured once for each set of files that ``df`` reads, so a
+    table that has grown since is measured anew.
     """
-    key = (df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _checked[key]
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
-    """``broadcast(df)`` when its size is proven small, else ``df`` unchanged.
-
-    ``bound`` is a table that has at least as many rows as ``df`` (for
-    example the dimension ``df`` projects or aggregates); checking it
-    instead lets one cached check serve every derivation of that table.
-    """
-    proof = df if bound is None else bound
-    return F.broadcast(df) if fits_broadcast(proof, max_rows) else df
+    key = (df.semanticHash(), tuple(df.columns), tuple(sorted(df.inputFiles())))
+    if key not in _measured:
+        widths = [F.coalesce(F.octet_length(c), F.lit(0)) if t == "string" else F.lit(8) for c, t in df.dtypes]
+        _measured[key] = df.select(F.sum(sum(widths, F.lit(0)))).first()[0] or 0
+    return _measured[key] <= max_bytes
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:

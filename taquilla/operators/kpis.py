@@ -26,7 +26,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taquilla.operators.joins import attach_one_row, maybe_broadcast, null_safe_join
+from taquilla.operators.joins import MAX_BROADCAST_BYTES, attach_one_row, fits_broadcast, null_safe_join
 from taquilla.schema import (
     AMBER,
     CITY_GROWTH_LABELS,
@@ -195,7 +195,7 @@ def measure_rows(
     star: Star,
     attrs: Iterable[str],
     seats: bool = False,
-    max_broadcast_rows: int | None = None,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Fact rows (or partial sums of them) with the requested attributes.
 
@@ -222,7 +222,6 @@ def measure_rows(
         F.col("ingreso_total").alias("_r"),
         F.lit(1).cast("bigint").alias("_n"),
     )
-    kw = {} if max_broadcast_rows is None else {"max_rows": max_broadcast_rows}
 
     def projection(d: str) -> DataFrame:
         cols = [a for a in attrs if ATTRIBUTES[a] == d]
@@ -233,10 +232,9 @@ def measure_rows(
     small, big = [], []
     for d in sorted(dims):
         p = projection(d)
-        b = maybe_broadcast(p, bound=star.table(d), **kw)
-        (small if b is not p else big).append((d, b))
+        (small if fits_broadcast(p, max_broadcast_bytes) else big).append((d, p))
     for d, p in small:
-        rows = rows.join(p, DIM_KEY[d], "inner")
+        rows = rows.join(F.broadcast(p), DIM_KEY[d], "inner")
     if big:
         keep = list(dict.fromkeys([a for a in attrs if a in rows.columns] + [DIM_KEY[d] for d, _ in big]))
         rows = rows.groupBy(*keep).agg(
@@ -297,11 +295,11 @@ def kpis(
     measures: Iterable[str],
     by: Iterable[str] = (),
     filters: Filters | None = None,
-    max_broadcast_rows: int | None = None,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Compute ``measures`` for each group of ``by`` under ``filters``.
 
-    ``max_broadcast_rows`` overrides the size bound under which dimensions
+    ``max_broadcast_bytes`` is the size up to which dimensions
     are broadcast (0 forces every dimension join to shuffle).
 
     Returns one row per group with sales (and, for prior-year measures, per
@@ -326,7 +324,7 @@ def kpis(
     attrs = list(dict.fromkeys(
         by + list(filters) + members + (["fecha"] if prior else []) + (["dia_semana"] if labels else [])
     ))
-    rows = measure_rows(star, attrs, seats=seats, max_broadcast_rows=max_broadcast_rows)
+    rows = measure_rows(star, attrs, seats=seats, max_broadcast_bytes=max_broadcast_bytes)
     non_date = [a for a in filters if a not in DATE_ATTRIBUTES]
     dated = [a for a in filters if a in DATE_ATTRIBUTES]
     base = _apply(rows, filters, only=non_date, skip=deferred)
@@ -359,7 +357,8 @@ def kpis(
     if labels:
         aggs.append(F.count_distinct("dia_semana").alias("_L"))
     keyed, keys = _keyed(base, by)
-    out = keyed.groupBy(*keys).agg(*aggs)
+    # without a grouping there is one row, also over no sales
+    out = keyed.groupBy(*keys).agg(*aggs) if by else base.agg(*aggs).withColumn("_all", F.lit(0))
 
     # Rankings lift only the ranked column's filter.
     for m in [m for m in measures if m in _RANKS]:
@@ -382,7 +381,7 @@ def kpis(
     if premium:
         pby = [b for b in by if b != "tipo"]
         prem_rows = measure_rows(
-            star, list(dict.fromkeys(pby + [f for f in filters if f != "tipo"] + ["tipo"])), max_broadcast_rows=max_broadcast_rows
+            star, list(dict.fromkeys(pby + [f for f in filters if f != "tipo"] + ["tipo"])), max_broadcast_bytes=max_broadcast_bytes
         )
         prem_rows = _apply(prem_rows, filters, skip={"tipo"})
         prem_rows, pkeys = _keyed(prem_rows, pby)
@@ -494,7 +493,7 @@ def star_view(star: Star) -> DataFrame:
         "dim_tipo_sala": ["tipo"],
     }
     for d, cols in parts.items():
-        view = view.join(maybe_broadcast(star.table(d).select(DIM_KEY[d], *cols), bound=star.table(d)), DIM_KEY[d], "left")
+        view = view.join(star.table(d).select(DIM_KEY[d], *cols), DIM_KEY[d], "left")
     return view.select(
         "id_fact", "titulo", "genero", "clasificacion", "nombre_teatro", "ciudad", "zona",
         "numero_sala", "capacidad", "fecha", "anio", "mes", "dia_semana", "tipo",

@@ -14,25 +14,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taquilla.operators.joins import maybe_broadcast
 
 
 def lookup_film(df: DataFrame, dim_pelicula: DataFrame) -> DataFrame:
     """Add ``id_pelicula`` by exact title; every matching film gives a row."""
     side = dim_pelicula.select("titulo", "id_pelicula")
-    return df.join(maybe_broadcast(side, bound=dim_pelicula), "titulo", "left")
+    return df.join(side, "titulo", "left")
 
 
 def lookup_theatre(df: DataFrame, dim_teatro: DataFrame) -> DataFrame:
     """Add ``id_teatro`` by exact theatre name and city."""
     side = dim_teatro.select("nombre_teatro", "ciudad", "id_teatro")
-    return df.join(maybe_broadcast(side, bound=dim_teatro), ["nombre_teatro", "ciudad"], "left")
+    return df.join(side, ["nombre_teatro", "ciudad"], "left")
 
 
 def lookup_theatre_by_name(df: DataFrame, dim_teatro: DataFrame) -> DataFrame:
     """Without a city, take the lowest ``id_teatro`` having that exact name."""
     side = dim_teatro.groupBy("nombre_teatro").agg(F.min("id_teatro").alias("id_teatro"))
-    return df.join(maybe_broadcast(side, bound=dim_teatro), "nombre_teatro", "left")
+    return df.join(side, "nombre_teatro", "left")
 
 
 def lookup_room(df: DataFrame, dim_sala: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def lookup_room(df: DataFrame, dim_sala: DataFrame) -> DataFrame:
     side = dim_sala.select(
         F.col("numero_sala").cast("bigint").alias("_num"), F.col("titulo").alias("_tit"), "id_sala"
     )
-    side = maybe_broadcast(side, bound=dim_sala)
+    side = side
     cond = (df["numero_sala"] == side["_num"]) & (df["titulo"] == side["_tit"])
     return df.join(side, cond, "left").drop("_num", "_tit")
 
@@ -52,7 +51,7 @@ def lookup_room(df: DataFrame, dim_sala: DataFrame) -> DataFrame:
 def lookup_room_by_number(df: DataFrame, dim_sala: DataFrame) -> DataFrame:
     """Without a title, take the lowest ``id_sala`` having that room number."""
     side = dim_sala.groupBy(F.col("numero_sala").cast("bigint").alias("_num")).agg(F.min("id_sala").alias("id_sala"))
-    side = maybe_broadcast(side, bound=dim_sala)
+    side = side
     return df.join(side, df["numero_sala"] == side["_num"], "left").drop("_num")
 
 

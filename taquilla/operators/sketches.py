@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taquilla.operators.kpis import measure_rows
-from taquilla.operators.joins import maybe_broadcast
 from taquilla.sources.star import Star
 
 # Relative standard deviation of the distinct-count sketch (1%: a 5% error
@@ -35,9 +34,9 @@ def occupancy_quantiles_by_city(star: Star, quantiles=(0.5, 0.9)) -> DataFrame:
     Occupancy of a showing is 100 * tickets / its room's capacity.
     """
     fact = star.fact.select("id_teatro", "id_sala", "boletos_vendidos")
-    rooms = maybe_broadcast(star.dim_sala.select("id_sala", "capacidad"), bound=star.dim_sala)
-    cities = maybe_broadcast(star.dim_teatro.select("id_teatro", "ciudad"), bound=star.dim_teatro)
-    x = F.col("boletos_vendidos") * F.lit(100.0) / F.col("capacidad")
+    rooms = star.dim_sala.select("id_sala", "capacidad")
+    cities = star.dim_teatro.select("id_teatro", "ciudad")
+    x = F.try_divide(F.col("boletos_vendidos") * F.lit(100.0), F.col("capacidad"))
     per_row = fact.join(cities, "id_teatro").join(rooms, "id_sala").select("ciudad", x.alias("x"))
     q = F.percentile_approx("x", list(quantiles), QUANTILE_ACCURACY)
     out = per_row.groupBy("ciudad").agg(F.count(F.lit(1)).alias("funciones"), q.alias("_q"))

@@ -27,11 +27,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taquilla.functions.parse import normalize_room_type, to_date_ts, to_whole
+from taquilla.functions.parse import DECIMAL_RE, normalize_room_type, to_date_ts, to_whole
 from taquilla.functions.text import clean_text, match_key
-from taquilla.operators.joins import attach_one_row, fits_broadcast, maybe_broadcast
-from taquilla.schema import ROOM_TYPE_IDS, TEXT_LENGTH, WIDE_COLUMNS
-from taquilla.session import ensure_checkpoint_dir, spread
+from taquilla.operators.joins import attach_one_row
+from taquilla.schema import ROOM_TYPE_IDS, STAGED_TEXT, TEXT_LENGTH, WIDE_COLUMNS
+from taquilla.session import ensure_checkpoint_dir, saved, spread
 from taquilla.sources.star import Star
 
 MAX_TICKETS = 2147483647
@@ -57,10 +57,6 @@ FACT_MATCH = ("id_pelicula", "id_teatro", "id_fecha", "id_tipo_sala", "id_sala",
 # ------------------------------------------------------------ preparation
 
 
-def _fits(c: Column, n: int) -> Column:
-    return c.isNull() | (F.char_length(c) <= n)
-
-
 def _numeric(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, T.NumericType)
 
@@ -69,6 +65,12 @@ def _dated(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, (T.DateType, T.TimestampType, T.TimestampNTZType))
 
 
+def _declared() -> Column:
+    """The revenue that the file itself gives, in cents, where it is a number."""
+    c = F.col("ingreso_total_cop")
+    return F.round(F.when(c.cast("string").rlike(DECIMAL_RE), c.try_cast("decimal(38,10)")), 2)
+
+
 def prepare_sales(raw: DataFrame) -> DataFrame:
     """Clean and type wide sales records once, with match keys and guards.
 
@@ -88,7 +90,10 @@ def prepare_sales(raw: DataFrame) -> DataFrame:
     raw = spread(raw)
     typed = {c for c in WIDE_COLUMNS if _numeric(raw, c) or _dated(raw, c)}
     # First projection: every text value cleaned once.
-    src = raw.select(*keep, *[F.col(c) if c in typed else clean_text(c).alias(c) for c in WIDE_COLUMNS])
+    texts = [t for t in STAGED_TEXT.values() if t in raw.columns]
+    src = raw.select(*keep, *[F.col(c) if c in typed else clean_text(c).alias(c) for c in WIDE_COLUMNS], *texts)
+    # Tickets and price are judged by their text, which a staging table keeps beside the numbers.
+    staged_text = {c: t if t in texts else None if _numeric(raw, c) else c for c, t in STAGED_TEXT.items()}
 
     def text(c: str) -> Column:
         return F.col(c).cast("string") if c in typed else F.col(c)
@@ -104,16 +109,16 @@ def prepare_sales(raw: DataFrame) -> DataFrame:
             return F.to_date(F.col(c))
         return F.to_date(to_date_ts(F.col(c)))
 
-    if _numeric(raw, "boletos_vendidos"):
+    if staged_text["boletos_vendidos"] is None:
         v = F.col("boletos_vendidos")
         tickets = F.when(v == F.floor(v), v.cast("decimal(38,0)"))
     else:
-        t = F.col("boletos_vendidos")
+        t = F.col(staged_text["boletos_vendidos"])
         tickets = F.when(t.rlike(r"^[0-9]+(\.0)?\z"), F.regexp_extract(t, r"^([0-9]+)", 1).try_cast("decimal(38,0)"))
-    if _numeric(raw, "precio_boleto_cop"):
+    if staged_text["precio_boleto_cop"] is None:
         price = F.round(F.col("precio_boleto_cop").try_cast("decimal(38,10)"), 2)
     else:
-        t = F.col("precio_boleto_cop")
+        t = F.col(staged_text["precio_boleto_cop"])
         price = F.when(t.rlike(r"^[0-9]+(\.[0-9]+)?\z"), F.round(t.try_cast("decimal(38,10)"), 2))
 
     # Second projection: typed values read from the cleaned text.
@@ -135,6 +140,7 @@ def prepare_sales(raw: DataFrame) -> DataFrame:
         "dia_semana",
         tickets.alias("_tickets"),
         price.alias("_price"),
+        _declared().alias("ingreso_declarado"),
         F.array_compact(F.array(*[text(c) for c in WIDE_COLUMNS])).alias("_vals"),
     )
     df = df.withColumns({
@@ -147,9 +153,6 @@ def prepare_sales(raw: DataFrame) -> DataFrame:
     film_ok = (
         F.col("titulo").isNotNull() & F.col("genero").isNotNull() & F.col("clasificacion").isNotNull()
         & F.col("duracion").between(1, MAX_DURATION) & F.col("fecha_estreno").isNotNull()
-        & _fits(F.col("titulo"), TEXT_LENGTH["dim_pelicula"]["titulo"])
-        & _fits(F.col("genero"), TEXT_LENGTH["dim_pelicula"]["genero"])
-        & _fits(F.col("clasificacion"), TEXT_LENGTH["dim_pelicula"]["clasificacion"])
     )
     room_ok = (
         F.col("titulo").isNotNull() & (F.col("numero_sala") > 0) & (F.col("numero_sala") <= MAX_TICKETS)
@@ -157,9 +160,6 @@ def prepare_sales(raw: DataFrame) -> DataFrame:
     )
     theatre_ok = (
         F.col("nombre_teatro").isNotNull() & F.col("ciudad").isNotNull() & F.col("zona").isNotNull()
-        & _fits(F.col("nombre_teatro"), TEXT_LENGTH["dim_teatro"]["nombre_teatro"])
-        & _fits(F.col("ciudad"), TEXT_LENGTH["dim_teatro"]["ciudad"])
-        & _fits(F.col("zona"), TEXT_LENGTH["dim_teatro"]["zona"])
     )
     return df.withColumns({
         "_empty": F.size("_vals") == 0,
@@ -177,7 +177,8 @@ def prepare_sales(raw: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ surrogate keys
 
 
-NUMBERING_BUCKETS = 1024
+# Rows numbered by one task, on average.
+ROWS_PER_BUCKET = 100_000
 
 
 def number_rows(rows: DataFrame, order: list[str], start: Column, key: str) -> DataFrame:
@@ -185,10 +186,11 @@ def number_rows(rows: DataFrame, order: list[str], start: Column, key: str) -> D
 
     Rows are spread over hash buckets of their ``order`` columns; each
     bucket numbers its rows in ``order`` after a running offset computed
-    from the small table of bucket sizes. No bucket holds more than its
-    share whatever the skew, and a recomputation gives the same ids.
+    from the small table of bucket sizes. Buckets grow in number with the rows, and a recomputation gives the same ids.
     """
-    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(NUMBERING_BUCKETS)))
+    rows = saved(rows, "numbering")
+    buckets = rows.count() // ROWS_PER_BUCKET + 1
+    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
     sizes = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
@@ -265,7 +267,7 @@ def film_delta(sales: DataFrame, dim_pelicula: DataFrame) -> DataFrame:
         F.min("genero").alias("genero"),
         F.min("clasificacion").alias("clasificacion"),
     )
-    new = members.join(maybe_broadcast(film_keys(dim_pelicula).select(*FILM_MATCH), bound=dim_pelicula), FILM_MATCH, "left_anti")
+    new = members.join(film_keys(dim_pelicula).select(*FILM_MATCH), FILM_MATCH, "left_anti")
     new = _with_max(new, dim_pelicula, "id_pelicula")
     new = number_new(new, "id_pelicula", F.col("_max"), FILM_MATCH)
     return new.select(
@@ -287,7 +289,7 @@ def theatre_delta(sales: DataFrame, dim_teatro: DataFrame) -> DataFrame:
         F.min("ciudad").alias("ciudad"),
         F.min("zona").alias("zona"),
     )
-    new = members.join(maybe_broadcast(theatre_keys(dim_teatro).select(*THEATRE_MATCH), bound=dim_teatro), THEATRE_MATCH, "left_anti")
+    new = members.join(theatre_keys(dim_teatro).select(*THEATRE_MATCH), THEATRE_MATCH, "left_anti")
     new = _with_max(new, dim_teatro, "id_teatro")
     new = number_new(new, "id_teatro", F.col("_max"), THEATRE_MATCH)
     return new.select("id_teatro", "nombre_teatro", "ciudad", "zona")
@@ -304,7 +306,7 @@ def room_keys(dim_sala: DataFrame) -> DataFrame:
 def room_candidates(sales: DataFrame, dim_sala: DataFrame) -> DataFrame:
     """New (title, number, capacity) rooms, with their longest title length."""
     members = sales.where("_room_ok").groupBy(*ROOM_MATCH).agg(F.min("titulo").alias("titulo"))
-    return members.join(maybe_broadcast(room_keys(dim_sala).select(*ROOM_MATCH), bound=dim_sala), ROOM_MATCH, "left_anti")
+    return members.join(room_keys(dim_sala).select(*ROOM_MATCH), ROOM_MATCH, "left_anti")
 
 
 def room_delta(sales: DataFrame, dim_sala: DataFrame) -> DataFrame:
@@ -373,38 +375,29 @@ def resolve_keys(sales: DataFrame, star: Star) -> DataFrame:
     members are missing drop out; :func:`sale_outcomes` explains why.
     """
     df = sales
-    df = df.join(maybe_broadcast(film_keys(star.dim_pelicula), bound=star.dim_pelicula), FILM_MATCH, "inner")
-    df = df.join(maybe_broadcast(theatre_keys(star.dim_teatro), bound=star.dim_teatro), THEATRE_MATCH, "inner")
-    df = df.join(maybe_broadcast(star.dim_fecha.groupBy("fecha").agg(F.min("id_fecha").alias("id_fecha")), bound=star.dim_fecha), "fecha", "inner")
+    df = df.join(film_keys(star.dim_pelicula), FILM_MATCH, "inner")
+    df = df.join(theatre_keys(star.dim_teatro), THEATRE_MATCH, "inner")
+    df = df.join(star.dim_fecha.groupBy("fecha").agg(F.min("id_fecha").alias("id_fecha")), "fecha", "inner")
     df = df.join(F.broadcast(star.dim_tipo_sala.groupBy("tipo").agg(F.min("id_tipo_sala").alias("id_tipo_sala"))), "tipo", "inner")
-    df = df.join(maybe_broadcast(room_keys(star.dim_sala), bound=star.dim_sala), ROOM_MATCH, "inner")
+    df = df.join(room_keys(star.dim_sala), ROOM_MATCH, "inner")
     return df.withColumns({
         "boletos_vendidos": F.col("_tickets").try_cast("int"),
         "precio_boleto": F.col("_price").try_cast("decimal(10,2)"),
     })
 
 
-def _valid(sales: DataFrame) -> Column:
-    return (
-        ~F.col("_empty") & F.col("_tickets_ok") & F.col("_price_ok") & F.col("_film_ok")
-        & F.col("_room_ok") & F.col("_room_title_ok") & F.col("_date_ok") & F.col("_type_ok")
-    )
-
-
-def loaded_sales(fact: DataFrame, candidates: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+def loaded_sales(fact: DataFrame, candidates: DataFrame) -> DataFrame:
     """Distinct fact 7-tuples that also occur among ``candidates``.
 
-    When the candidates' keys are proven small they are broadcast into a
-    semi-join over the fact, so the (large) fact is scanned without a
-    shuffle; otherwise both sides shuffle on the seven columns.
+    Only the dates between the candidates' first and last are read from the fact.
     """
     keys = candidates.select(*FACT_MATCH).distinct()
-    f = fact.select(
+    first, last = candidates.agg(F.min("id_fecha"), F.max("id_fecha")).first()
+    f = fact.where(F.col("id_fecha").between(first or 0, last or 0)).select(
         *[F.col(c).cast("bigint") if c.startswith("id_") else F.col(c) for c in FACT_MATCH[:5]],
         F.col("boletos_vendidos").cast("int"), F.col("precio_boleto").cast("decimal(10,2)"),
     )
-    side = F.broadcast(keys) if fits_broadcast(keys if bound is None else bound) else keys
-    return f.join(side, list(FACT_MATCH), "left_semi").distinct()
+    return f.join(keys, list(FACT_MATCH), "left_semi").distinct()
 
 
 def sale_outcomes(sales: DataFrame, star: Star, d: Deltas | None = None) -> DataFrame:
@@ -418,7 +411,7 @@ def sale_outcomes(sales: DataFrame, star: Star, d: Deltas | None = None) -> Data
         d = Deltas(**{n: df.checkpoint() for n, df in deltas(sales, star).items()})
     ext = extend(star, d)
     theatres = theatre_keys(ext.dim_teatro).select(*THEATRE_MATCH, F.lit(True).alias("_has_theatre"))
-    df = sales.join(maybe_broadcast(theatres, bound=ext.dim_teatro), THEATRE_MATCH, "left")
+    df = sales.join(theatres, THEATRE_MATCH, "left")
     base_reason = (
         F.when(F.col("_empty"), F.lit("registro_vacio"))
         .when(~F.col("_tickets_ok"), F.lit("boletos_invalidos"))
@@ -432,8 +425,8 @@ def sale_outcomes(sales: DataFrame, star: Star, d: Deltas | None = None) -> Data
     df = df.withColumn("_reason", base_reason)
     ok = df.where(F.col("_reason").isNull())
     # Resolved once: it feeds both the already-loaded probe and the result.
-    resolved = resolve_keys(ok, ext).checkpoint()
-    loaded = loaded_sales(star.fact, resolved, bound=sales).withColumn("_loaded", F.lit(True))
+    resolved = saved(resolve_keys(ok, ext), "resolved")
+    loaded = loaded_sales(star.fact, resolved).withColumn("_loaded", F.lit(True))
     resolved = resolved.join(loaded, list(FACT_MATCH), "left").withColumn(
         "motivo", F.when(F.col("_loaded"), F.lit("ya_cargado"))
     ).drop("_loaded", "_reason")
@@ -458,6 +451,6 @@ def fact_increment(outcomes: DataFrame, fact: DataFrame, load_time: dt.datetime)
     numbered = number_rows(attach_one_row(rows, _max_id(fact, "id_fact")), order, F.col("_max"), "id_fact")
     return numbered.select(
         "id_fact", *FACT_MATCH[:5], "boletos_vendidos", "precio_boleto",
-        (F.col("boletos_vendidos") * F.col("precio_boleto")).cast("decimal(12,2)").alias("ingreso_total"),
+        (F.col("boletos_vendidos") * F.col("precio_boleto")).try_cast("decimal(12,2)").alias("ingreso_total"),
         F.lit(load_time).cast("timestamp_ntz").alias("fecha_carga"),
     )

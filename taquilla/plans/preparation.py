@@ -14,7 +14,7 @@ from taquilla.functions.text import clean_text, match_key, strip_outer
 from taquilla.operators import cleaning
 from taquilla.operators import lookups as L
 from taquilla.operators import warehouse as W
-from taquilla.operators.joins import attach_one_row, maybe_broadcast
+from taquilla.operators.joins import attach_one_row
 from taquilla.plans.rules_sql import WS_SQL, clean_sql, date_sql, key_sql, whole_sql
 from taquilla.plans.staging import clean_natural
 from taquilla.schema import WIDE_COLUMNS
@@ -191,7 +191,7 @@ def collated_theatre_lookup(spark: SparkSession, folder: str) -> DataFrame:
     ).distinct()
     keyed = pairs.withColumns({"_k_teatro": match_key("nombre_teatro"), "_k_ciudad": match_key("ciudad")})
     stored = W.theatre_keys(star.dim_teatro)
-    return keyed.join(maybe_broadcast(stored, bound=star.dim_teatro), W.THEATRE_MATCH, "left").select(
+    return keyed.join(stored, W.THEATRE_MATCH, "left").select(
         "nombre_teatro", "ciudad", "id_teatro"
     )
 

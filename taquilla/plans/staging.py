@@ -18,7 +18,7 @@ from taquilla.functions.parse import normalize_room_type, stem, to_date_ts, to_d
 from taquilla.functions.text import clean_text
 from taquilla.operators import cleaning
 from taquilla.operators.lookups import new_rows, resolve_natural_keys
-from taquilla.schema import SYNC_REQUIRED, WIDE_COLUMNS, WIDE_DATES, WIDE_DECIMAL, WIDE_WHOLE
+from taquilla.schema import STAGED_TEXT, SYNC_REQUIRED, WIDE_COLUMNS, WIDE_DATES, WIDE_DECIMAL, WIDE_WHOLE
 from taquilla.session import new_run_dir, run_together, spread
 from taquilla.sources.star import read_star, read_table
 
@@ -40,16 +40,17 @@ def stage_wide(raw: DataFrame, when: dt.datetime, file_column: str = "archivo")
     Keeps ``id_entrega`` for auditing; :func:`staging_columns` drops it.
     Empty and repeated records stay (those cleaning steps are off by default).
     """
-    keep = ["id_entrega"] if "id_entrega" in raw.columns else []
+    keep = [*(["id_entrega"] if "id_entrega" in raw.columns else []), *STAGED_TEXT.values()]
     typed = cleaning.clean_table(
-        spread(raw), file_column=file_column, load_time=when, kinds=WIDE_KINDS, keep=keep,
+        spread(raw).withColumns({t: clean_text(c) for c, t in STAGED_TEXT.items()}), file_column=file_column, load_time=when, kinds=WIDE_KINDS, keep=keep,
         options=cleaning.CleanOptions(normalize_columns=False, drop_duplicate_columns=False, apply_rules=False),
     )
     return typed.select(*keep, *WIDE_COLUMNS, "etl_fecha_carga", "etl_archivo_fuente")
 
 
 def staging_columns(df: DataFrame) -> DataFrame:
-    return df.select(*WIDE_COLUMNS, "etl_fecha_carga", "etl_archivo_fuente")
+    """What the wide staging table holds: typed values, audit columns and the text that a sync judges."""
+    return df.select(*WIDE_COLUMNS, "etl_fecha_carga", "etl_archivo_fuente", *STAGED_TEXT.values())
 
 
 def append(df: DataFrame, path: str) -> int:
@@ -101,7 +102,7 @@ def stage_wide_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Stage every wide-layout record, typed and with audit columns."""
     run_dir = new_run_dir(spark, "stage")
     out = stage_wide_sales_into(spark, read_table(spark, folder, "ventas_crudas"), run_dir)
-    return spark.read.parquet(out["staging"])
+    return spark.read.parquet(out["staging"]).drop(*STAGED_TEXT.values())
 
 
 def null_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,8 +150,10 @@ def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None before its first append."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def load_keyed_sales_into(spark: SparkSession, raw: DataFrame, staging: str, when: dt.datetime | None = None) -> int:

@@ -123,12 +123,13 @@ def _write_pending(df: DataFrame, path: str, table: str) -> tuple[int, int]:
     """Write pending rows of ``table``; return (rows, rule violations).
 
     Both numbers are observed while the rows are written, so validation
-    costs no extra pass.
+    costs no extra pass. Long texts are kept as they are; the row audit of a
+    stored star reports them.
     """
     obs = Observation(f"pending_{table}")
     typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAR_SCHEMAS[table].fields])
     checked = typed.observe(
-        obs, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.size(violation_list(typed, table))), F.lit(0)).alias("bad")
+        obs, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.size(F.filter(violation_list(typed, table), lambda v: ~v.startswith("largo:")))), F.lit(0)).alias("bad")
     )
     checked.write.parquet(path)
     return int(obs.get["rows"]), int(obs.get["bad"])

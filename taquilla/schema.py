@@ -126,6 +126,8 @@ SYNC_REQUIRED = (
     "capacidad_sala", "tipo_sala", "fecha_funcion", "dia_semana",
     "boletos_vendidos", "precio_boleto_cop",
 )
+# Columns of the wide staging table that keep the cleaned text of typed columns, by which a sync judges them.
+STAGED_TEXT = {"boletos_vendidos": "etl_boletos_texto", "precio_boleto_cop": "etl_precio_texto"}
 WIDE_WHOLE = ("id_fact", "duracion_minutos", "numero_sala", "capacidad_sala", "ano", "mes", "es_fin_semana", "trimestre", "boletos_vendidos")
 WIDE_DECIMAL = ("precio_boleto_cop", "ingreso_total_cop")
 WIDE_DATES = ("fecha_estreno_pelicula", "fecha_funcion")
@@ -141,11 +143,9 @@ CITY_GROWTH_TARGET = 10
 SEAT_TARGET_SHARE = "0.70"
 
 # Status labels shown by the report, exactly as displayed.
-WARN = "⚠️ "
-OK = "✅ "
-OCCUPANCY_LABELS = (OK + "Meta cumplida", WARN + "Bajo meta")
-GROWTH_LABELS = (OK + "Meta cumplida (+15%)", WARN + "Crecimiento insuficiente")
-FILM_LABELS = (OK + "Alta demanda", WARN + "Demanda insuficiente")
-WEEKDAY_LABELS = ("\U0001f4c8 Horario pico", "\U0001f4c9 Horario bajo")
-PREMIUM_LABELS = (OK + "Salas premium superaron meta", WARN + "Salas premium bajo meta 40%")
-CITY_GROWTH_LABELS = (OK + "Ciudad en crecimiento", WARN + "Crecimiento bajo meta")
+OCCUPANCY_LABELS = ("✅ Meta cumplida", "⚠️ Bajo meta")
+GROWTH_LABELS = ("✅ Meta cumplida (+15%)", "⚠️ Crecimiento insuficiente")
+FILM_LABELS = ("✅ Alta demanda", "⚠️ Demanda insuficiente")
+WEEKDAY_LABELS = ("📈 Horario pico", "📉 Horario bajo")
+PREMIUM_LABELS = ("✅ Salas premium superaron meta", "⚠️ Salas premium bajo meta 40%")
+CITY_GROWTH_LABELS = ("✅ Ciudad en crecimiento", "⚠️ Crecimiento bajo meta")

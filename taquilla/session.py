@@ -36,6 +36,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared work folder, to be read from there.
+
+    Later steps start from the files, so a lost executor repeats none of the
+    work before them, and Spark knows how large the table is.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread an input read as few partitions over all cores before heavy row work.
 

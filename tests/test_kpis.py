@@ -110,5 +110,5 @@ def test_shuffle_path_gives_same_answers(star):
     by = ["id_teatro", "ciudad", "anio"]
     ms = ["tickets", "seats", "mean_occupancy_pct", "revenue", "revenue_prior_year", "city_rank", "top_film"]
     broadcast = sorted(map(tuple, kpis(star, ms, by=by).collect()), key=repr)
-    shuffled = sorted(map(tuple, kpis(star, ms, by=by, max_broadcast_rows=0).collect()), key=repr)
+    shuffled = sorted(map(tuple, kpis(star, ms, by=by, max_broadcast_bytes=0).collect()), key=repr)
     assert broadcast == shuffled

@@ -17,12 +17,33 @@ def test_csv_delimiters_bom_and_ragged_rows(spark, tmp_path):
     assert [r.archivo for r in bad.collect()] == ["a.csv"]
 
 
+def test_headers_as_people_write_them(spark, tmp_path):
+    (tmp_path / "ventas 1% ñ.csv").write_text("Fecha.Función,Ciudad,CIUDAD,Ciudad\n1,2,3,4\n", encoding="utf-8")
+    records, _ = files.read_delimited(spark, str(tmp_path))
+    assert records.columns == ["archivo", "Fecha.Función", "Ciudad", "CIUDAD.1", "Ciudad.2"]
+    assert [tuple(r) for r in records.collect()] == [("ventas 1% ñ.csv", "1", "2", "3", "4")]
+
+
+def test_a_header_of_any_length(spark, tmp_path):
+    names = [f"columna_{i}" for i in range(9000)]
+    header = ";".join(names)
+    cut = len(header[:65536])
+    header = header[: cut - 1] + "é" + header[cut:]  # an accented letter across byte 65,536
+    (tmp_path / "wide.csv").write_text(header + "\n" + ";".join("1" * 9000) + "\n", encoding="utf-8")
+    found = files.first_lines(spark, str(tmp_path)).first()
+    assert found.line == header and len(header.encode()) > 100_000
+
+
 def test_json_array_and_lines(spark, tmp_path):
     recs = [{"x": "1", "y": None}, {"x": "a\nb", "y": "2"}]
     (tmp_path / "arr.json").write_text(json.dumps(recs, indent=2), encoding="utf-8")
     (tmp_path / "lines.json").write_text("\n".join(json.dumps(r) for r in recs), encoding="utf-8")
-    out = files.read_json_records(spark, str(tmp_path), ["x", "y"])
-    got = sorted((r.archivo, r.x, r.y) for r in out.collect())
+    # deliberately corrupted files for the test
+    (tmp_path / "cut.json").write_text('[{"x": "1"}, {"x": ', encoding="utf-8")
+    (tmp_path / "half.json").write_text('{"x": "5"}\n{"x": \n', encoding="utf-8")
+    records, bad = files.read_json_records(spark, str(tmp_path), ["x", "y"])
+    assert sorted(r.archivo for r in bad.collect()) == ["cut.json", "half.json"]
+    got = sorted((r.archivo, r.x, r.y) for r in records.where("archivo != 'half.json'").collect())
     assert got == [("arr.json", "1", None), ("arr.json", "a\nb", "2"), ("lines.json", "1", None), ("lines.json", "a\nb", "2")]
 
 

@@ -17,11 +17,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from taquilla.llm.tables import saved
+from taquilla.session import saved
 from taquilla.llm.tokens import ID, text_encoder
 
 #: Characters above which a part without a split point is encoded as a tree.
@@ -62,8 +63,12 @@ def decode(ids: Column, tokenizer: str) -> Column:
     """The text that token ids stand for, special tokens included; null for null."""
 
     def text_of(arrays: pa.Array) -> pa.Array:
-        known = text_encoder(tokenizer).tokenizer
-        return pa.array([None if x is None else known.decode(x, skip_special_tokens=False) for x in arrays.to_pylist()], pa.string())
+        encoder = text_encoder(tokenizer)
+        every, at, texts = arrays.flatten().to_numpy(zero_copy_only=False).tolist(), 0, []
+        for n in pc.list_value_length(arrays).to_pylist():
+            texts.append(None if n is None else encoder.text(every[at : at + n]))
+            at += n or 0
+        return pa.array(texts, pa.string())
 
     return F.arrow_udf(text_of, "string")(ids)
 

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders
 
 #: Pieces a worker remembers before it starts anew.
 REMEMBERED = 1_000_000
@@ -38,6 +38,27 @@ class TextEncoder(dict):
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=ID).tobytes()
 
+    @cached_property
+    def token_bytes(self) -> list[bytes] | None:
+        """What each id stands for, if the tokenizer writes bytes as characters; else null.
+
+        Such tokenizers write visible Latin-1 characters as they are, and the
+        other bytes in order as characters from 256 up.
+        """
+        if not isinstance(self.tokenizer.decoder, decoders.ByteLevel):
+            return None
+        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in visible]
+        byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        return [bytes(map(byte_of.__getitem__, t)) if byte_of.keys() >= set(t) else t.encode() for t in tokens]
+
+    def text(self, ids: list[int]) -> str:
+        """The text that ids stand for, special tokens included."""
+        if self.token_bytes is None:
+            return self.tokenizer.decode(ids, skip_special_tokens=False)
+        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
+
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()

@@ -67,7 +67,7 @@ def find_licences(
         .withColumn("size", F.size("words") - 1)
         .where(F.col("size").between((smallest or 1) / ratio, (largest or 0) * ratio))
         .select("row", "id", "passage", "size", F.explode(word_pairs(F.col("words"))).alias("pair"))
-        .join(pairs, "pair")
+        .join(F.broadcast(pairs), "pair")  # as large as the licence texts given
         .where(F.col("size").between(F.col("template_size") / ratio, F.col("template_size") * ratio))
     )
     passage = ["row", "id", "passage", "size", "template", "licence", "template_size"]

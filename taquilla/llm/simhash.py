@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taquilla.llm.components import connected_components
-from taquilla.llm.tables import saved
-from taquilla.session import spread
+from taquilla.session import saved, spread
 
 BITS = 64
 #: Hashes whose bits are summed at a time.

@@ -9,7 +9,6 @@ convert; only that one profile row reaches the driver.
 from __future__ import annotations
 
 import datetime as dt
-import re
 import unicodedata
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass

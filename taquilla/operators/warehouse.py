@@ -434,9 +434,11 @@ def sale_outcomes(sales: DataFrame, star: Star, d: Deltas | None = None) -> Data
     return resolved.unionByName(rejected, allowMissingColumns=True)
 
 
-def fact_increment(outcomes: DataFrame, fact: DataFrame, load_time: dt.datetime) -> DataFrame:
+def fact_increment(outcomes: DataFrame, fact: DataFrame, load_time: dt.datetime, last_id: int | None = None) -> DataFrame:
     """New fact rows: accepted records numbered above the stored ``id_fact``.
 
+    Without ``last_id``, the highest stored id, the fact is searched for it.
+
     Numbering runs in hash buckets of the row content (see
     :func:`number_rows`), so a hot date or theatre does not land in one task;
     identical sales share a bucket, which is harmless as they are
@@ -448,7 +450,8 @@ def fact_increment(outcomes: DataFrame, fact: DataFrame, load_time: dt.datetime)
         F.coalesce(F.col("id_fact"), F.lit("")).alias("_src_id"),
     )
     order = [*FACT_MATCH, "_src", "_src_id"]
-    numbered = number_rows(attach_one_row(rows, _max_id(fact, "id_fact")), order, F.col("_max"), "id_fact")
+    rows = attach_one_row(rows, _max_id(fact, "id_fact")) if last_id is None else rows.withColumn("_max", F.lit(last_id))
+    numbered = number_rows(rows, order, F.col("_max"), "id_fact")
     return numbered.select(
         "id_fact", *FACT_MATCH[:5], "boletos_vendidos", "precio_boleto",
         (F.col("boletos_vendidos") * F.col("precio_boleto")).try_cast("decimal(12,2)").alias("ingreso_total"),

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taquilla.plans import staging
-from taquilla.plans.sync import StarStore, sync
+from taquilla.plans.store import StarStore
+from taquilla.plans.sync import sync
 from taquilla.session import new_run_dir, run_together
 from taquilla.sources import inbox
 from taquilla.sources.star import read_table

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taquilla.functions.parse import normalize_room_type, stem, to_date_ts, to_double, to_whole
 from taquilla.functions.text import clean_text
@@ -146,10 +147,10 @@ def clean_keyed(raw: DataFrame, when: dt.datetime) -> DataFrame:
     )
 
 
-def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
+def existing_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None before its first append."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None

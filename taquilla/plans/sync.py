@@ -1,99 +1,39 @@
 """The star sync: new dimension members and fact rows from wide sales records.
 
-A :class:`StarStore` is the warehouse on shared storage: each table is an
-append-only Parquet folder, optionally on top of a read-only base folder of
-``<table>.parquet`` files. :func:`sync` is all-or-nothing and restartable:
+:func:`sync` loads a batch into a :class:`~taquilla.plans.store.StarStore`,
+all or nothing:
 
-1. prepare the records once and write them to the run's work folder;
-2. compute the five dimension deltas and write them (stamped) to a pending
-   folder, then the record outcomes and the fact increment;
+1. prepare the records once and write them to the load's own folder;
+2. compute the five dimension deltas and write them there, stamped, then the
+   record outcomes and the fact increment;
 3. validate every pending row against the star's rules; on any violation
    raise before the star is touched;
-4. append the dimensions, then the fact.
+4. commit the written tables and the accounting with one log row.
 
-A run stopped between 4's two steps leaves dimensions whose members a rerun
-finds already stored, so the rerun adds exactly the missing fact rows; a
-rerun after success adds nothing, because every sale is then ``ya_cargado``.
+A stop before 4 changes nothing. A rerun after success adds nothing, because
+every sale is then ``ya_cargado``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from taquilla.operators import warehouse as W
 from taquilla.operators.integrity import row_violations, violation_list
 from taquilla.operators.kpis import kpis
 from taquilla.plans.reports import occupancy_city_year_columns
 from taquilla.plans.rules_sql import WS_SQL, clean_sql, date_sql, key_sql, whole_sql
-from taquilla.plans.staging import append, existing_table, load_time, stage_wide_sales_into
+from taquilla.plans.staging import append, load_time, stage_wide, stage_wide_sales_into, staging_columns
+from taquilla.plans.store import OUTCOMES, STAGING, StarStore
 from taquilla.schema import DIMENSIONS, FACT, STAR_SCHEMAS, STAR_TABLES
 from taquilla.session import ensure_checkpoint_dir, new_run_dir, run_together
 from taquilla.sources.star import Star, read_star, read_table
 
 
-def _nullable(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
-
-
-@dataclass(frozen=True)
-class StarStore:
-    """Star tables as append-only folders under ``root`` over optional ``base`` files.
-
-    ``present`` remembers which table folders exist under ``root``; the store
-    adds to it as its appends create them.
-    """
-
-    spark: SparkSession
-    root: str
-    base: str | None = None
-    present: set = field(default_factory=set)
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def read(self, table: str) -> DataFrame:
-        paths = ([f"{self.base}/{table}.parquet"] if self.base else []) + (
-            [self.path(table)] if table in self.present else []
-        )
-        schema = _nullable(STAR_SCHEMAS[table])
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def star(self) -> Star:
-        return Star(**{t: self.read(t) for t in STAR_TABLES})
-
-    def append(self, table: str, df: DataFrame) -> int:
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STAR_SCHEMAS[table].fields]
-        n = append(df.select(*cols), self.path(table))
-        self.present.add(table)
-        return n
-
-    @classmethod
-    def open(cls, spark: SparkSession, root: str, base: str | None = None) -> "StarStore":
-        """Open a store under ``root``, finding the tables already appended there."""
-        store = cls(spark, root.rstrip("/"), base.rstrip("/") if base else None)
-        for t in STAR_TABLES:
-            if existing_table(spark, store.path(t)) is not None:
-                store.present.add(t)
-        return store
-
-    @classmethod
-    def create(cls, spark: SparkSession, root: str) -> "StarStore":
-        """Drop any star tables under ``root`` and create the six empty tables."""
-        store = cls(spark, root.rstrip("/"), None)
-        for t in STAR_TABLES:
-            spark.createDataFrame([], STAR_SCHEMAS[t]).write.mode("overwrite").parquet(store.path(t))
-            store.present.add(t)
-        return store
-
-
 class ConstraintViolation(RuntimeError):
     """Raised before any write when pending rows break the star's rules."""
 
@@ -102,7 +42,6 @@ class ConstraintViolation(RuntimeError):
 class SyncResult:
     inserted: dict[str, int]
     outcomes: DataFrame  # id_entrega, archivo, id_fact, motivo
-    work: str
 
 
 AUDITED = ("dim_pelicula", "dim_teatro", "dim_sala")
@@ -119,20 +58,21 @@ def _stamp(df: DataFrame, table: str, when: dt.datetime, user: Column) -> DataFr
     })
 
 
-def _write_pending(df: DataFrame, path: str, table: str) -> tuple[int, int]:
-    """Write pending rows of ``table``; return (rows, rule violations).
+def write_pending(df: DataFrame, path: str, table: str) -> tuple[int, int, int | None]:
+    """Write pending rows of ``table``; return (rows, rule violations, highest id).
 
-    Both numbers are observed while the rows are written, so validation
+    The numbers are observed while the rows are written, so validation
     costs no extra pass. Long texts are kept as they are; the row audit of a
     stored star reports them.
     """
     obs = Observation(f"pending_{table}")
     typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAR_SCHEMAS[table].fields])
     checked = typed.observe(
-        obs, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.size(F.filter(violation_list(typed, table), lambda v: ~v.startswith("largo:")))), F.lit(0)).alias("bad")
+        obs, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.size(F.filter(violation_list(typed, table), lambda v: ~v.startswith("largo:")))), F.lit(0)).alias("bad"),
+        F.max(STAR_SCHEMAS[table].fields[0].name).alias("last"),
     )
     checked.write.parquet(path)
-    return int(obs.get["rows"]), int(obs.get["bad"])
+    return int(obs.get["rows"]), int(obs.get["bad"]), obs.get["last"]
 
 
 def sync(
@@ -141,12 +81,19 @@ def sync(
     when: dt.datetime | None = None,
     user: str | None = None,
     stop_after_dimensions: bool = False,
+    source: str | None = None,
+    staged: str | None = None,
 ) -> SyncResult:
-    """Load wide sales ``records`` (raw text or typed staging) into ``store``."""
+    """Load wide sales ``records`` (raw text or typed staging) into ``store``.
+
+    ``source`` names the drop in the store's accounting. ``staged`` is the
+    folder, relative to the store, of staged records to commit with the load.
+    """
     spark = store.spark
     when = when or load_time()
     user_col = F.lit(user) if user else F.current_user()
-    work = f"{store.root}/_sync/{uuid.uuid4().hex[:12]}"
+    folder = store.new_folder()
+    work = f"{store.root}/{folder}"
     star = store.star()
 
     W.prepare_sales(records).write.parquet(f"{work}/sales")
@@ -158,44 +105,52 @@ def sync(
     deltas = W.deltas(sales, star).items()
 
     def pending_job(name: str, delta: DataFrame):
-        return lambda: _write_pending(_stamp(delta, name, when, user_col), f"{work}/pending/{name}", name)
+        return lambda: write_pending(_stamp(delta, name, when, user_col), f"{work}/pending/{name}", name)
 
     results = run_together(
         *[pending_job(name, delta) for name, delta in deltas],
         lambda: W.room_quarantine(sales, star.dim_sala).write.parquet(f"{work}/quarantine_rooms"),
     )
-    for (name, _), (rows, bad) in zip(deltas, results):
+    for (name, _), (rows, bad, _) in zip(deltas, results):
         sizes[name] = rows
         if bad:
             broken.append(name)
         pending[name] = spark.read.parquet(f"{work}/pending/{name}")
     d = W.Deltas(**{n: pending[n].select(*W_COLUMNS[n]) for n in DIMENSIONS})
 
-    W.sale_outcomes(sales, star, d).write.parquet(f"{work}/outcomes")
-    outcomes = spark.read.parquet(f"{work}/outcomes")
-    sizes[FACT], bad = _write_pending(W.fact_increment(outcomes, star.fact, when), f"{work}/pending/{FACT}", FACT)
+    judged = Observation("outcomes")
+    already = F.coalesce(F.col("motivo") == "ya_cargado", F.lit(False))
+    W.sale_outcomes(sales, star, d).observe(
+        judged, F.count_if(already).alias("already"), F.count_if(F.col("motivo").isNotNull() & ~already).alias("rejected")
+    ).write.parquet(f"{work}/{OUTCOMES}")
+    outcomes = spark.read.parquet(f"{work}/{OUTCOMES}")
+    increment = W.fact_increment(outcomes, star.fact, when, store.last_fact_id())
+    sizes[FACT], bad, last = write_pending(increment, f"{work}/pending/{FACT}", FACT)
     if bad:
         broken.append(FACT)
-    pending[FACT] = spark.read.parquet(f"{work}/pending/{FACT}")
     if broken:
-        sample = row_violations(pending[broken[0]], broken[0]).limit(5).collect()
+        sample = row_violations(spark.read.parquet(f"{work}/pending/{broken[0]}"), broken[0]).limit(5).collect()
         raise ConstraintViolation(f"pending rows break star rules, nothing written: {[tuple(r) for r in sample]}")
 
-    def dimension_append(name: str):
-        return lambda: store.append(name, pending[name]) if sizes[name] else 0
-
-    inserted = dict(zip(DIMENSIONS, run_together(*[dimension_append(n) for n in DIMENSIONS])))
     if stop_after_dimensions:
-        inserted[FACT] = 0
+        sizes[FACT], last = 0, None
+    tables = {t: f"{folder}/pending/{t}" for t, rows in sizes.items() if rows}
+    if stop_after_dimensions:
+        store.commit(tables)
     else:
-        rejected = outcomes.where(F.col("motivo").isNotNull() & (F.col("motivo") != "ya_cargado"))
-        inserted[FACT], _ = run_together(
-            lambda: store.append(FACT, pending[FACT]) if sizes[FACT] else 0,
-            lambda: rejected.select("id_entrega", "archivo", "id_fact", "motivo").write.mode("append").parquet(
-                f"{store.root}/_quarantine"
-            ),
+        store.commit(
+            tables | {OUTCOMES: f"{folder}/{OUTCOMES}"} | ({STAGING: staged} if staged else {}), ultimo_id_fact=last, origen=source,
+            insertadas=sizes[FACT], ya_cargadas=int(judged.get["already"]), rechazadas=int(judged.get["rejected"]),
         )
-    return SyncResult(inserted, outcomes.select("id_entrega", "archivo", "id_fact", "motivo"), work)
+    return SyncResult(sizes, outcomes.select("id_entrega", "archivo", "id_fact", "motivo"))
+
+
+def load_drop(store: StarStore, records: DataFrame, source: str, when: dt.datetime | None = None) -> tuple[int, SyncResult]:
+    """Stage one drop's raw ``records`` and sync them, in one commit; return rows staged and the sync's result."""
+    when = when or load_time()
+    folder = f"{store.new_folder()}/{STAGING}"
+    rows = append(staging_columns(stage_wide(records, when)), f"{store.root}/{folder}")
+    return rows, sync(store, store.spark.read.parquet(f"{store.root}/{folder}"), when, source=source, staged=folder)
 
 
 W_COLUMNS = {
@@ -323,37 +278,27 @@ def drops_in_arrival_order(spark: SparkSession, folder: str) -> list[int]:
     return [r[0] for r in ordered.select("id_entrega").collect()]
 
 
-def replay_drops(store: StarStore, records: DataFrame, drops: list[int], done: set[int] | None = None) -> list[tuple]:
+def replay_drops(store: StarStore, records: DataFrame, drops: list[int]) -> None:
     """Sync each drop alone, in order, against the star the earlier ones left.
 
-    Drops already in the store's replay log (or in ``done``) are skipped, so
-    a stopped replay resumes at the first drop not yet synced.
+    Drops the store has loaded are skipped, so a stopped replay resumes at
+    the first drop not yet synced.
     """
-    spark = store.spark
-    log_path = f"{store.root}/_replay_log"
-    logged = existing_table(spark, log_path)
-    done = set(done or ()) | (set() if logged is None else {r[0] for r in logged.select("id_entrega").collect()})
-    rows = []
     for d in drops:
-        if d in done:
-            continue
-        result = sync(store, records.where(F.col("id_entrega") == d))
-        counts = result.outcomes.groupBy().agg(
-            F.count_if(F.col("motivo") == "ya_cargado").alias("ya"),
-            F.count_if(F.col("motivo").isNotNull() & (F.col("motivo") != "ya_cargado")).alias("rej"),
-        ).first()
-        row = (d, result.inserted[FACT], int(counts["ya"]), int(counts["rej"]))
-        spark.createDataFrame([row], "id_entrega bigint, insertadas bigint, ya_cargadas bigint, rechazadas bigint") \
-            .write.mode("append").parquet(log_path)
-        rows.append(row)
-    return rows
+        if str(d) not in store.sources():
+            sync(store, records.where(F.col("id_entrega") == d), source=str(d))
+
+
+def drop_accounting(store: StarStore) -> DataFrame:
+    """The accounting of drops that are named by their arrival id."""
+    return store.accounting().withColumn("origen", F.col("origen").cast("bigint")).withColumnRenamed("origen", "id_entrega")
 
 
 def replay_drops_in_order(spark: SparkSession, folder: str) -> DataFrame:
     """Per-drop accounting of loading the wide drops one at a time."""
     store = StarStore.open(spark, f"{new_run_dir(spark, 'replay')}/star", base=folder)
     replay_drops(store, read_table(spark, folder, "ventas_crudas"), drops_in_arrival_order(spark, folder))
-    return spark.read.parquet(f"{store.root}/_replay_log")
+    return drop_accounting(store)
 
 
 def create_star(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,7 +311,7 @@ def create_star(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     for t in STAR_TABLES:
         given = [(f.name, f.dataType.simpleString()) for f in read_table(spark, folder, t).schema.fields]
-        created = spark.read.parquet(store.path(t))
+        created = store.read(t)
         declared = STAR_SCHEMAS[t]
         if given != [(f.name, f.dataType.simpleString()) for f in declared.fields]:
             raise ValueError(f"{t}: given schema {given} differs from the declared one")

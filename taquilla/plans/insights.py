@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taquilla.operators import warehouse as W
+from taquilla.operators.kpis import measure_rows, shift_one_year
 from taquilla.session import saved
 from taquilla.sources.star import read_star, read_table
 
@@ -112,3 +113,44 @@ SELECT id_teatro, min(day) AS desde, any_value(nombre_teatro) AS nombre_teatro,
        CAST(count(*) AS INTEGER) AS dias
 FROM free JOIN dim_teatro USING (id_teatro) GROUP BY id_teatro, run
 """
+
+
+def revenue_growth_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's change in revenue on the year before, split into more tickets, dearer tickets and the mix of room types.
+
+    A year is compared with the same dates a year earlier. Room types without
+    sales in both periods count towards the mix.
+    """
+    star = read_star(spark, folder)
+    keys = ["ciudad", "anio", "id_tipo_sala"]
+    daily = saved(measure_rows(star, [*keys, "fecha"]).groupBy(*keys, "fecha").agg(F.sum("_t").alias("q"), F.sum("_r").alias("r")), "daily")
+    before = shift_one_year(daily, star.dim_fecha, False, ["anio"])
+    none = F.lit(0)
+    both = daily.select(*keys, "q", "r", none.alias("q0"), none.alias("r0")).unionByName(
+        before.select(*keys, none.alias("q"), none.alias("r"), F.col("q").alias("q0"), F.col("r").alias("r0"))
+    )
+    sums = [F.sum(c).cast("double").alias(c) for c in ("q", "r", "q0", "r0")]
+    by_type = both.groupBy(*keys).agg(*sums)
+    dearer = F.when((F.col("q") > 0) & (F.col("q0") > 0), F.col("r") - F.col("q") * F.col("r0") / F.col("q0")).otherwise(0.0)
+    city = by_type.withColumn("precio", dearer).groupBy("ciudad", "anio").agg(*sums, F.sum("precio").alias("precio")).where("q > 0 and q0 > 0")
+    change, volume = F.col("r") - F.col("r0"), (F.col("q") - F.col("q0")) * F.col("r0") / F.col("q0")
+    parts = {"cambio": change, "volumen": volume, "precio": F.col("precio"), "mezcla": change - volume - F.col("precio")}
+    return city.select("ciudad", "anio", *[F.round(c, 2).alias(name) for name, c in parts.items()])
+
+
+REVENUE_GROWTH_DRIVERS_SQL = """
+WITH s AS (
+  SELECT ciudad, CAST(fecha AS DATE) AS d, id_tipo_sala AS k, boletos_vendidos AS t, ingreso_total AS i
+  FROM fact_ventas_boletos JOIN dim_teatro USING (id_teatro) JOIN dim_fecha USING (id_fecha)),
+n AS (SELECT ciudad, year(d) AS anio, k, sum(t)::DOUBLE AS q1, sum(i)::DOUBLE AS r1 FROM s GROUP BY ALL),
+p AS (
+  SELECT ciudad, year(d) + 1 AS anio, k, sum(t)::DOUBLE AS q0, sum(i)::DOUBLE AS r0
+  FROM s WHERE d + INTERVAL 1 YEAR <= (SELECT max(fecha) FROM dim_fecha) GROUP BY ALL),
+g AS (
+  SELECT ciudad, anio, sum(q1) AS q1, sum(q0) AS q0, coalesce(sum(r1), 0) AS r1, coalesce(sum(r0), 0) AS r0,
+         coalesce(sum(q1 * (r1 / q1 - r0 / q0)), 0) AS precio
+  FROM n FULL JOIN p USING (ciudad, anio, k) GROUP BY ALL)
+SELECT ciudad, anio::INTEGER AS anio, round(r1 - r0, 2) AS cambio, round((q1 - q0) * r0 / q0, 2) AS volumen, round(precio, 2) AS precio,
+       round(r1 - r0 - (q1 - q0) * r0 / q0 - precio, 2) AS mezcla
+FROM g WHERE q1 > 0 AND q0 > 0
+"""

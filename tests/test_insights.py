@@ -11,6 +11,7 @@ from tests.oracle import assert_same
 CASES = [
     (insights.film_weekly_hold, insights.FILM_WEEKLY_HOLD_SQL),
     (insights.theatre_sales_gaps, insights.THEATRE_SALES_GAPS_SQL),
+    (insights.revenue_growth_drivers, insights.REVENUE_GROWTH_DRIVERS_SQL),
 ]
 
 

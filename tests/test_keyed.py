@@ -10,31 +10,11 @@ from taquilla.schema import FACT
 from taquilla.sources.star import read_star, read_table
 from tests.oracle import duck
 
-NEW_KEYED_SALES_SQL = """
-WITH n AS (
-  SELECT TRY_CAST(regexp_extract(trim(id_pelicula), '^([0-9]+)(\\.0)?$', 1) AS BIGINT) AS p,
-    TRY_CAST(regexp_extract(trim(id_teatro), '^([0-9]+)(\\.0)?$', 1) AS BIGINT) AS t,
-    TRY_CAST(regexp_extract(trim(id_sala), '^([0-9]+)(\\.0)?$', 1) AS BIGINT) AS s,
-    TRY_CAST(regexp_extract(trim(id_tipo_sala), '^([0-9]+)(\\.0)?$', 1) AS BIGINT) AS k,
-    TRY_CAST(regexp_extract(trim(id_fecha), '^([0-9]+)(\\.0)?$', 1) AS BIGINT) AS f,
-    TRY_CAST(regexp_extract(trim(boletos_vendidos), '^([0-9]+)(\\.0)?$', 1) AS BIGINT) AS b,
-    CAST(TRY_CAST(trim(precio_boleto) AS DECIMAL(20,6)) AS DECIMAL(20,2)) AS c
-  FROM ventas_claves),
-v AS (
-  SELECT * FROM n WHERE p IN (SELECT id_pelicula FROM dim_pelicula) AND t IN (SELECT id_teatro FROM dim_teatro)
-    AND s IN (SELECT id_sala FROM dim_sala) AND k IN (SELECT id_tipo_sala FROM dim_tipo_sala)
-    AND try_strptime(f::VARCHAR, '%Y%m%d') IS NOT NULL AND b BETWEEN 1 AND 2147483647 AND c BETWEEN 0.01 AND 99999999.99)
-SELECT p, t, f, k, s, b, c, b * c FROM v
-WHERE NOT EXISTS (
-  SELECT 1 FROM fact_ventas_boletos x WHERE x.id_pelicula = p AND x.id_teatro = t AND x.id_sala = s AND x.id_tipo_sala = k
-    AND x.id_fecha = f AND x.boletos_vendidos = b AND x.precio_boleto = c)
-"""
-
 
 def test_new_keyed_sales_match_sql(spark, sf001):
     rows = keyed.load_keyed_sales_into_star(spark, sf001).collect()
-    found = sorted((*r[1:6][:2], r.id_fecha, r.id_tipo_sala, r.id_sala, r.boletos_vendidos, r.precio_boleto, r.ingreso_total) for r in rows)
-    assert found and found == sorted(duck(sf001, NEW_KEYED_SALES_SQL)[0])
+    found = sorted((r.id_pelicula, r.id_teatro, r.id_fecha, r.id_tipo_sala, r.id_sala, r.boletos_vendidos, r.precio_boleto, r.ingreso_total) for r in rows)
+    assert found and found == sorted(duck(sf001, keyed.NEW_KEYED_SALES_SQL)[0])
     ids = [r.id_fact for r in rows]
     assert len(set(ids)) == len(ids) and min(ids) > read_star(spark, sf001).fact.agg(F.max("id_fact")).first()[0]
 

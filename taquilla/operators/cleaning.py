@@ -94,55 +94,11 @@ def clean_strings(df: DataFrame, columns: Iterable[str] | None = None) -> DataFr
 # ------------------------------------------------------------ profile
 
 
-@dataclass(frozen=True)
-class Profile:
-    """What one pass over the data decided about each text column."""
-
-    rows: int
-    numeric: dict[str, int]  # column -> values that are decimal numbers
-    dates: dict[str, int]  # column -> values that are valid dates
-    non_null: dict[str, int]  # column -> non-null parsed numbers
-    whole: dict[str, int]  # column -> whole parsed numbers
-
-    def is_numeric(self, c: str) -> bool:
-        return _enough(self.numeric.get(c, 0), self.rows)
-
-    def is_date(self, c: str) -> bool:
-        hint = any(h in c for h in DATE_NAME_HINTS)
-        return hint and not self.is_numeric(c) and _enough(self.dates.get(c, 0), self.rows)
-
-    def integer(self, c: str) -> bool:
-        nn = self.non_null.get(c, 0)
-        return nn > 0 and self.whole.get(c, 0) == nn
-
-
 def text_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     ex = set(exclude)
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in ex]
 
 
-def profile(df: DataFrame, columns: Sequence[str]) -> Profile:
-    """One aggregate over the cleaned values of ``columns``."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(columns):
-        v = clean_text(c)
-        d = to_double(v)
-        aggs += [
-            F.count_if(is_decimal_text(v)).alias(f"n{i}"),
-            F.count_if(to_date_ts(v).isNotNull()).alias(f"d{i}"),
-            F.count(d).alias(f"c{i}"),
-            F.count_if(d == F.floor(d)).alias(f"w{i}"),
-        ]
-    r = df.agg(*aggs).first()
-    return Profile(
-        rows=int(r["_rows"]),
-        numeric={c: int(r[f"n{i}"]) for i, c in enumerate(columns)},
-        dates={c: int(r[f"d{i}"]) for i, c in enumerate(columns)},
-        non_null={c: int(r[f"c{i}"]) for i, c in enumerate(columns)},
-        whole={c: int(r[f"w{i}"]) for i, c in enumerate(columns)},
-    )
-
-
 def profile_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The profile as a DataFrame, one row per column, computed distributedly.
 
@@ -230,16 +186,13 @@ def cast_clean(c: str, kind: str, cleaned: bool = False) -> Column:
 
 
 def infer_kinds(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """Choose a kind for each column from one profile (numbers, then dates)."""
-    p = profile(df, columns)
-    kinds = {}
-    for c in columns:
-        if p.is_numeric(c):
-            kinds[c] = "bigint" if p.integer(c) else "double"
-        elif p.is_date(c):
-            kinds[c] = "timestamp"
-        else:
-            kinds[c] = "string"
+    """Choose a kind for each column from one profile (numbers, then dates); without rows all are text."""
+    kinds = dict.fromkeys(columns, "string")
+    for p in profile_table(df, columns).collect():
+        if _enough(p.numericos, p.filas):
+            kinds[p.columna] = "bigint" if 0 < p.no_nulos == p.enteros else "double"
+        elif _enough(p.fechas, p.filas) and any(hint in p.columna for hint in DATE_NAME_HINTS):
+            kinds[p.columna] = "timestamp"
     return kinds
 
 

@@ -29,6 +29,13 @@ def tool_results(messages: DataFrame) -> DataFrame:
     ).select("conv_id", "result_turn", F.col("said.tool_call_id").alias("call_id"), "said.content")
 
 
+def plain_messages(messages: DataFrame) -> DataFrame:
+    """Messages that neither call a tool nor answer a call, and tools' answers that don't say to which call."""
+    calls = (F.col("role") == "assistant") & (F.size(F.from_json("text", CALLS)["tool_calls"]) > 0)
+    answers = (F.col("role") == "tool") & F.col("conv_id").isNotNull() & F.from_json("text", ANSWER)["tool_call_id"].isNotNull()
+    return messages.where(~F.coalesce(calls, F.lit(False)) & ~F.coalesce(answers, F.lit(False)))
+
+
 def call_depths(calls: DataFrame) -> DataFrame:
     """``depth`` of each call: how many others, one after another, it waits for.
 
@@ -83,7 +90,7 @@ def _json_type(value: Column) -> Column:
 
 
 def format_tool_use(messages: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row for each tool call, with its result and both messages as canonical JSON.
+    """Whole chats as canonical JSON: a row for each tool call with its result, and one for each plain message.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``. A call message is
     ``{"tool_calls": [{"id", "name", "arguments", "after"}]}``, where ``after`` may
@@ -91,15 +98,19 @@ def format_tool_use(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     "content"}``. ``schemas`` has a row for each ``tool`` and ``parameter`` with
     its JSON ``type`` and whether it is ``required``.
 
-    Sorting a conversation's rows by ``depth``, ``turn`` and ``call_id`` puts each
-    call after those it depends on. Canonical JSON has sorted keys, no spaces,
+    Rows are in order of conversations and turns; a call stands at its own turn,
+    with the answer's as ``result_turn``. Sorting a conversation's calls by ``depth``,
+    ``turn`` and ``call_id`` puts each after those it depends on. Any other message,
+    null ones included, has its role and text in ``message_json`` and no call.
+
+    Canonical JSON has sorted keys, no spaces,
     and numbers in their shortest form. ``fault`` names the first thing wrong:
     an identifier is missing, calls wait in a circle, the arguments don't fit
     the schema, or there is no result. An answer without a call has a row
     with the fault ``no call``.
 
     If an identifier repeats in a conversation, its first call and its first
-    answer count. Messages of other kinds, null ones included, are left out.
+    answer count.
     """
     calls, results = tool_calls(messages), tool_results(messages)
     known = " and ".join(f"{c} is not null" for c in CALL)
@@ -129,8 +140,13 @@ def format_tool_use(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     arguments = F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant"))
     call = F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name"))
     answer = F.struct("content", F.col("call_id").alias("tool_call_id"))
-    return whole.unionByName(nameless).select(
+    used = whole.unionByName(nameless).select(
         *CALL, "depth", "turn", "result_turn", "tool", fault.alias("fault"),
         F.when(F.col("called"), F.to_json(call)).alias("call_json"),
         F.when(F.col("result_turn").isNotNull(), F.to_json(answer)).alias("result_json"),
     )
+    plain = plain_messages(messages).select(
+        "conv_id", "turn", F.when(F.col("role") == "tool", "no identifier").alias("fault"),
+        F.to_json(F.struct(F.col("text").alias("content"), "role")).alias("message_json"),
+    )
+    return used.unionByName(plain, allowMissingColumns=True).orderBy("conv_id", F.coalesce("turn", "result_turn"), "depth", "call_id")

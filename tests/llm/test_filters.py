@@ -86,7 +86,11 @@ def test_tool_use(spark):
     ] + [(4, i, "assistant", call("search", '{"query": "x"}', f"c{i}", f"c{i - 1}" if i else None)) for i in range(20)]
     messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     schemas = spark.createDataFrame([("search", "query", "string", True), ("search", "limit", "integer", False)], "tool string, parameter string, type string, required boolean")
-    found = {(r.conv_id, r.call_id): r for r in format_tool_use(messages, schemas).collect()}
+    formatted = format_tool_use(messages, schemas).collect()
+    assert [(r.conv_id, r.turn, r.message_json) for r in formatted if r.message_json] == [
+        (None, None, "{}"), (1, 7, '{"content":"plain words","role":"assistant"}'), (1, 8, '{"role":"user"}'),
+    ]
+    found = {(r.conv_id, r.call_id): r for r in formatted if not r.message_json}
     assert found[1, "c1"].call_json == '{"arguments":{"limit":5,"query":"x"},"id":"c1","name":"search"}'
     assert found[1, "c1"].result_json == '{"content":"done","tool_call_id":"c1"}'
     assert {k[1]: r.fault for k, r in found.items() if k[0] == 1} == {"c1": None, "c0": None, "c9": "no call"}

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taquilla.session import saved
 
 CALL = ["conv_id", "call_id"]
+#: One use of an identifier: the turn that calls with it, and which of that turn's calls with it.
+USE = [*CALL, "asked", "nth"]
 #: An assistant's message that calls tools.
 CALLS = "struct<tool_calls: array<struct<id: string, name: string, arguments: string, after: string>>>"
 #: A tool's answer.
@@ -15,10 +17,10 @@ ANSWER = "struct<tool_call_id: string, content: string>"
 
 
 def tool_calls(messages: DataFrame) -> DataFrame:
-    """One row for each call in the assistant's messages: ``turn``, ``call_id``, ``tool``, ``arguments`` and ``after``."""
+    """One row for each call in the assistant's messages: ``turn``, its place ``at`` there, ``call_id``, ``tool``, ``arguments`` and ``after``."""
     asked = messages.where("role = 'assistant'").select("conv_id", "turn", F.from_json("text", CALLS).alias("said"))
-    return asked.select("conv_id", "turn", F.explode("said.tool_calls").alias("call")).select(
-        "conv_id", "turn", F.col("call.id").alias("call_id"), F.col("call.name").alias("tool"), "call.arguments", "call.after"
+    return asked.select("conv_id", "turn", F.posexplode("said.tool_calls").alias("at", "call")).select(
+        "conv_id", "turn", "at", F.col("call.id").alias("call_id"), F.col("call.name").alias("tool"), "call.arguments", "call.after"
     )
 
 
@@ -60,6 +62,36 @@ def call_depths(calls: DataFrame) -> DataFrame:
         )
 
 
+def numbered_calls(calls: DataFrame) -> DataFrame:
+    """``calls`` with their ``number`` in the conversation, and as ``awaits`` the number of the call named in ``after``.
+
+    A name used several times means its last call before this one, or its first if none is before.
+    """
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "at", "call_id", "tool", "arguments", "after")
+    numbered = saved(calls.withColumn("number", F.row_number().over(in_order)), "tool-calls")
+    named = numbered.groupBy("conv_id", F.col("call_id").alias("after")).agg(F.collect_list("number").alias("numbers"))
+    before = F.array_max(F.filter("numbers", lambda n: n < F.col("number")))
+    return numbered.join(named, ["conv_id", "after"], "left").withColumn("awaits", F.coalesce(before, F.array_min("numbers"))).drop("numbers")
+
+
+def linked_results(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Each call beside its answer, calls without answers, and answers without calls.
+
+    An answer belongs to the last turn before it that calls with its identifier. If
+    that turn has several such calls, they take the answers in order.
+    """
+    nth = lambda turn, *order: F.row_number().over(Window.partitionBy(*CALL, turn).orderBy(*order))
+    asked = calls.withColumn("asked", F.col("turn")).withColumn("nth", nth("turn", "number")).withColumn("called", F.lit(True))
+    events = results.withColumn("at_turn", F.col("result_turn")).unionByName(
+        calls.select(*CALL, F.col("turn").alias("at_turn"), F.col("turn").alias("asked")), allowMissingColumns=True
+    )
+    so_far = Window.partitionBy(*CALL).orderBy("at_turn").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    answers = events.withColumn("last", F.max("asked").over(so_far)).where("asked is null").select(
+        *CALL, F.col("last").alias("asked"), "result_turn", "content"
+    )
+    return asked.join(answers.withColumn("nth", nth("asked", "result_turn", "content")), USE, "full")
+
+
 def argument_fault(arguments: Column, schema: Column) -> Column:
     """What is wrong with a call's arguments, or null.
 
@@ -103,36 +135,33 @@ def format_tool_use(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     ``turn`` and ``call_id`` puts each after those it depends on. Any other message,
     null ones included, has its role and text in ``message_json`` and no call.
 
-    Canonical JSON has sorted keys, no spaces,
-    and numbers in their shortest form. ``fault`` names the first thing wrong:
-    an identifier is missing, calls wait in a circle, the arguments don't fit
+    Canonical JSON has sorted keys, no spaces, and numbers in their shortest form.
+    ``fault`` names the first thing wrong: an identifier is missing, calls wait in a circle, the arguments don't fit
     the schema, or there is no result. An answer without a call has a row
-    with the fault ``no call``.
-
-    If an identifier repeats in a conversation, its first call and its first
-    answer count.
+    with the fault ``no call``, and one to a call that has its answer already,
+    ``answered before``. An identifier may be used again in a conversation: each
+    call has its own row, with the next answer to it.
     """
     calls, results = tool_calls(messages), tool_results(messages)
     known = " and ".join(f"{c} is not null" for c in CALL)
-    first_call = calls.where(known).groupBy(*CALL).agg(F.min(F.struct("turn", "tool", "arguments", "after")).alias("call"))
-    linked = saved(first_call.select(*CALL, "call.*"), "tool-calls")
-    first_result = results.where(known).groupBy(*CALL).agg(F.min(F.struct("result_turn", "content")).alias("result"))
+    linked = numbered_calls(calls.where(known))
+    waits = linked.select("conv_id", F.col("number").alias("call_id"), F.col("awaits").alias("after"))
+    depths = call_depths(waits).withColumnRenamed("call_id", "number")
     parameters = schemas.groupBy("tool", "parameter").agg(F.struct(F.first("type").alias("type"), F.first("required").alias("required")).alias("of"))
     by_tool = parameters.groupBy("tool").agg(F.map_from_entries(F.collect_list(F.struct("parameter", "of"))).alias("schema"))
 
     whole = (
-        linked.join(call_depths(linked), CALL, "left")
-        .withColumn("called", F.lit(True))
-        .join(first_result, CALL, "full")
+        linked_results(linked.join(depths, ["conv_id", "number"], "left"), results.where(known))
         .join(by_tool, "tool", "left")
-        .select(*CALL, "turn", "depth", "tool", "arguments", "result.*", "schema", "called")
+        .select(*CALL, "turn", "depth", "tool", "arguments", "result_turn", "content", "schema", "called", "asked")
     )
     nameless = calls.where(f"not ({known})").select(
         *CALL, "turn", F.lit(0).cast("long").alias("depth"), "tool", "arguments", F.lit(None).cast("long").alias("result_turn"),
         F.lit(None).cast("string").alias("content"), F.lit(None).cast(by_tool.schema["schema"].dataType).alias("schema"), F.lit(True).alias("called"),
+        F.col("turn").alias("asked"),
     )
     fault = (
-        F.when(F.col("called").isNull(), "no call")
+        F.when(F.col("called").isNull(), F.when(F.col("asked").isNull(), "no call").otherwise("answered before"))
         .when(~F.expr(known), "no identifier")
         .when(F.col("depth").isNull(), "calls wait in a circle")
         .otherwise(F.coalesce(argument_fault(F.col("arguments"), F.col("schema")), F.when(F.col("result_turn").isNull(), "no result")))

@@ -90,7 +90,8 @@ def test_tool_use(spark):
     assert [(r.conv_id, r.turn, r.message_json) for r in formatted if r.message_json] == [
         (None, None, "{}"), (1, 7, '{"content":"plain words","role":"assistant"}'), (1, 8, '{"role":"user"}'),
     ]
-    found = {(r.conv_id, r.call_id): r for r in formatted if not r.message_json}
+    assert [(r.call_id, r.result_turn, r.result_json) for r in formatted if r.fault == "answered before"] == [("c1", 3, '{"content":"again","tool_call_id":"c1"}')]
+    found = {(r.conv_id, r.call_id): r for r in formatted if not r.message_json and r.fault != "answered before"}
     assert found[1, "c1"].call_json == '{"arguments":{"limit":5,"query":"x"},"id":"c1","name":"search"}'
     assert found[1, "c1"].result_json == '{"content":"done","tool_call_id":"c1"}'
     assert {k[1]: r.fault for k, r in found.items() if k[0] == 1} == {"c1": None, "c0": None, "c9": "no call"}
@@ -101,3 +102,16 @@ def test_tool_use(spark):
     assert {k[1]: r.fault for k, r in found.items() if k[0] == 3} == {**dict.fromkeys("abc", "calls wait in a circle"), "d": "no result"}
     assert found[1, "c0"].depth == 1 and [found[4, f"c{i}"].depth for i in range(20)] == list(range(20))
     assert format_tool_use(messages.limit(0), schemas).count() == 0
+
+
+def test_identifiers_used_again(spark):
+    # a chat made up for the test
+    rows = [
+        (1, 1, "assistant", call("search", '{"query": "x"}')), (1, 2, "tool", answer("c1", "of x")),
+        (1, 3, "assistant", call("search", '{"query": "y"}', after="c1")), (1, 4, "tool", answer("c1", "of y")),
+        (1, 5, "assistant", call("search", '{"query": "z"}', after="c1")), (1, 6, "user", "Stop."),
+    ]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    schemas = spark.createDataFrame([("search", "query", "string", True)], "tool string, parameter string, type string, required boolean")
+    found = [(r.turn, r.result_turn, r.depth, r.fault) for r in format_tool_use(messages, schemas).collect()]
+    assert found == [(1, 2, 0, None), (3, 4, 1, None), (5, None, 2, "no result"), (6, None, None, None)]

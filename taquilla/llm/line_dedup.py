@@ -1,43 +1,54 @@
 """Line dedup: remove passages that already stood earlier in the corpus.
 
-A passage is the shortest run of whole lines, from some line on, that holds at
-least ``min_words`` words. From each passage the line with the smallest hash is
+A passage is the shortest run of whole lines, from some line on or back from some
+line, that holds at least ``min_words`` words. From each passage the line with the smallest hash is
 picked as its fingerprint, so equal passages always share one. Passages whose
 fingerprint stands in one place only cannot repeat and are dropped early; the
-others are compared as a whole. Overlapping repeated passages join into runs,
-which extends each match as far as it goes in both directions.
+others are compared as a whole. Overlapping repeated passages join into runs.
+The passage from a repeated run's first line on and the one back from its last
+line both lie within the run, so each match reaches as far as it goes in both
+directions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DOC = ["_id", "_version"]
 
 
 def passages(lines: DataFrame, min_words: int) -> DataFrame:
-    """From each line on, the shortest run of lines with ``min_words`` words.
+    """From each line on, and back from each line, the shortest run of lines with ``min_words`` words.
 
     ``lines`` has ``_id``, ``_version``, ``pos``, ``words`` and ``hash`` of each
-    line with a word. The result has the run's last line, the position and hash
-    of its fingerprint, and a hash of the whole run. Lines with fewer words
-    after them start no passage.
+    line with a word. The result has the run's first line as ``pos`` and its last,
+    the position and hash of its fingerprint, and a hash of the whole run. Lines
+    with fewer words after or before them start or end no passage. A run that is
+    the shortest both ways is there once.
     """
     in_order = Window.partitionBy(*DOC).orderBy("pos")
-    before = F.sum("words").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("words")
-    run = Window.partitionBy(*DOC).orderBy("before").rangeBetween(Window.currentRow, min_words - 1)
-    return (
-        lines.withColumn("before", before)
-        .select(
-            *DOC, "pos", "before",
-            F.max("pos").over(run).alias("last"),
-            F.max(F.col("before") + F.col("words")).over(run).alias("after"),
-            F.min(F.struct("hash", "pos")).over(run).alias("print"),
-            F.xxhash64(F.collect_list("hash").over(run)).alias("passage"),
+    after = F.sum("words").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    onwards = Window.partitionBy(*DOC).orderBy("before").rangeBetween(Window.currentRow, min_words - 1)
+    back = Window.partitionBy(*DOC).orderBy("after").rangeBetween(1 - min_words, Window.currentRow)
+
+    def run(over: Window) -> Column:
+        return F.struct(
+            F.min("pos").over(over).alias("pos"), F.max("pos").over(over).alias("last"),
+            (F.max("after").over(over) - F.min("before").over(over)).alias("size"),
+            F.min(F.struct("hash", "pos")).over(over).alias("print"),
+            F.xxhash64(F.collect_list("hash").over(over)).alias("passage"),
         )
-        .where(F.col("after") - F.col("before") >= min_words)
-        .select(*DOC, "pos", "last", "passage", F.col("print.hash").alias("print"), F.col("print.pos").alias("print_pos"))
+
+    both = lines.withColumn("after", after).withColumn("before", F.col("after") - F.col("words")).select(
+        *DOC, "words", run(onwards).alias("onwards"), run(back).alias("back")
+    )
+    # without its last line, a run that is also the shortest onwards has too few words
+    only_back = F.when(F.col("back.size") - F.col("words") >= min_words, F.col("back"))
+    return (
+        both.select(*DOC, F.explode(F.array("onwards", only_back)).alias("run"))
+        .where(F.col("run.size") >= min_words)
+        .select(*DOC, "run.pos", "run.last", "run.passage", F.col("run.print.hash").alias("print"), F.col("run.print.pos").alias("print_pos"))
     )
 
 
@@ -55,7 +66,7 @@ def repeated_runs(lines: DataFrame, min_words: int) -> DataFrame:
     origins = candidates.groupBy("passage").agg(F.min(start).alias("origin"), F.max(start).alias("end")).where("origin != end")
     later = candidates.join(origins.drop("end"), "passage").where(start > F.col("origin")).select(*DOC, "pos", "last")
 
-    in_order = Window.partitionBy(*DOC).orderBy("pos")
+    in_order = Window.partitionBy(*DOC).orderBy("pos", "last")
     reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         later.withColumn("starts", F.when(F.col("pos") <= reach, 0).otherwise(1))

@@ -11,24 +11,26 @@ from taquilla.llm.simhash import close_pairs, near_duplicates, one_of_each_group
 
 
 def without_repeats(docs, least):
-    """Each run of lines with ``least`` words is looked up among all earlier ones."""
-    seen, out = set(), []
-    for doc_id, text in sorted(docs):
-        lines = text.split("\n")
-        full = [(i, x.strip()) for i, x in enumerate(lines) if x.strip()]
-        gone = set()
-        for a in range(len(full)):
-            words = 0
-            for b in range(a, len(full)):
-                words += len(full[b][1].split())
-                if words >= least:
-                    run = tuple(x for _, x in full[a : b + 1])
-                    if run in seen:
-                        gone.update(range(full[a][0], full[b][0] + 1))
-                    seen.add(run)
-                    break
-        out.append((doc_id, "\n".join(x for i, x in enumerate(lines) if i not in gone)))
-    return out
+    """From each line on, the longest run that also starts at an earlier line goes if it has ``least`` words."""
+    texts = [(doc_id, text.split("\n")) for doc_id, text in sorted(docs)]
+    full = [[(i, x.strip()) for i, x in enumerate(lines) if x.strip()] for _, lines in texts]
+    starts, gone = {}, [set() for _ in texts]
+    for d, lines in enumerate(full):
+        for a, (_, line) in enumerate(lines):
+            for e, b in starts.get(line, ()):
+                n = 0
+                while a + n < len(lines) and b + n < len(full[e]) and lines[a + n][1] == full[e][b + n][1]:
+                    n += 1
+                if sum(len(x.split()) for _, x in lines[a : a + n]) >= least:
+                    gone[d].update(range(lines[a][0], lines[a + n - 1][0] + 1))
+            starts.setdefault(line, []).append((d, a))
+    return [(doc_id, "\n".join(x for i, x in enumerate(lines) if i not in g)) for (doc_id, lines), g in zip(texts, gone)]
+
+
+def test_repeated_runs_go_to_their_last_line(spark):
+    long, short = "word " * 60, "ten more words that stand after the long line twice"
+    docs = spark.createDataFrame([(1, f"a\n{long}\n{short}\nb"), (2, f"c\n{short}\n{long}\n{short}\nd")], "doc_id long, text string")
+    assert [r.text for r in drop_repeated_lines(docs).orderBy("doc_id").collect()] == [f"a\n{long}\n{short}\nb", f"c\n{short}\nd"]
 
 
 def test_repeated_lines_go_like_by_brute_force(spark):

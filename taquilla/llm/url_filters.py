@@ -52,8 +52,11 @@ def _escape(text: str) -> str:
     return re.sub(r"(\W)", r"\\\1", text)
 
 
-#: Addresses that rarely hold text worth training on.
+#: Addresses that rarely hold text worth training on. The words count at the start of a host and after a dot.
 DEFAULT_PATTERNS = (
+    Rule("block", "adult-*"),
+    Rule("block", "casino-*"),
+    Rule("block", "spam-*"),
     Rule("block", "*.adult-*"),
     Rule("block", "*.casino-*"),
     Rule("block", "*.spam-*"),

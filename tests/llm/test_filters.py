@@ -42,6 +42,12 @@ def test_urls_are_judged_like_by_trying_every_rule(spark):
     assert {r.verdict for r in judge_urls(pages, []).collect()} == {"allow"}
 
 
+def test_unwanted_hosts_need_no_subdomain(spark):
+    urls = ["http://casino-win.example.com/", "http://www.casino-win.example.com/", "https://Adult-x.net", "http://spam-farm.net/a", "http://nospam-farm.net/", "http://x.net/casino-win"]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
+    assert [r.verdict for r in judge_urls(pages, DEFAULT_PATTERNS).orderBy("page_id").collect()] == ["block"] * 4 + ["allow"] * 2
+
+
 def dice(a, b):
     pairs = [Counter(zip(w, w[1:])) for w in (re.findall(r"\w+", x.lower()) for x in (a, b))]
     return 2 * (pairs[0] & pairs[1]).total() / (pairs[0].total() + pairs[1].total())

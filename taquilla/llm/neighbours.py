@@ -5,12 +5,14 @@ region. Each block keeps several hash tables of its vectors: a hash cuts random
 projections into steps, and near vectors mostly fall on the same or the next
 step. A query looks into its own bucket and those a step away, the most
 promising first, in every table, and measures the exact distance to all it
-finds there.
+finds there. Queries that find too few vectors so, as isolated ones do, are
+compared with all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
@@ -113,12 +115,24 @@ def search_block(vectors: np.ndarray, first_ids: np.ndarray, queries: np.ndarray
             for a, b in zip(starts[starts < stops], stops[starts < stops]):
                 seen[order[table, a:b]] = True
         rows = np.flatnonzero(seen)
-        far = np.sqrt(((vectors[rows] - query) ** 2).sum(axis=1))
-        if len(rows) > k:
-            close = far <= np.partition(far, k - 1)[k - 1]
-            rows, far = rows[close], far[close]
-        best = np.lexsort((first_ids[rows], far))[:k]
-        yield rows[best], far[best]
+        yield closest(vectors, first_ids, rows, query, k)
+
+
+def search_all(vectors: np.ndarray, first_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Like ``search_block``, but each query is compared with every vector."""
+    rows = np.arange(len(vectors))
+    for query in queries:
+        yield closest(vectors, first_ids, rows, query, k)
+
+
+def closest(vectors: np.ndarray, first_ids: np.ndarray, rows: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of ``rows``, the ``k`` whose vectors are nearest to ``query``, and their distances."""
+    far = np.sqrt(((vectors[rows] - query) ** 2).sum(axis=1))
+    if len(rows) > k:
+        close = far <= np.partition(far, k - 1)[k - 1]
+        rows, far = rows[close], far[close]
+    best = np.lexsort((first_ids[rows], far))[:k]
+    return rows[best], far[best]
 
 
 def smallest_ids(vectors: DataFrame, k: int) -> DataFrame:
@@ -133,12 +147,11 @@ def smallest_ids(vectors: DataFrame, k: int) -> DataFrame:
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """The ``k`` nearest rows found for every row where ``is_query`` holds.
+    """The ``k`` nearest rows found for every row where ``is_query`` holds; fewer only if there are fewer others.
 
     Returns ``query_id``, ``rank`` from 1, the neighbour's id and ``score``, the
     Euclidean distance in double precision; ties go to the smaller id. A row
-    is not its own neighbour, but its copies are. With fewer than ``k`` others
-    all those found are returned.
+    is not its own neighbour, but its copies are.
 
     Rows with a null id, and vectors that are null, all zero or hold a null or
     non-finite number take no part; nor do vectors whose length differs from
@@ -159,18 +172,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "ve
     sample = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE_ROWS).toPandas()["vector"]
     hashes = tune_hashes(np.array(sample.tolist(), dtype=np.float64).reshape(-1, size), k)
     vector_blocks = -(-distinct.count() // BLOCK_VECTORS) or 1
-    query_blocks = -(-asked.count() // BLOCK_QUERIES) or 1
-
-    def search(key: tuple, index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(index) and len(queries):
-            rows, ids = np.array(index["vector"].tolist()), index["ids"].tolist()
-            first = np.array([i[0] for i in ids])
-            found = search_block(rows, first, np.array(queries["vector"].tolist()), k + 1, hashes)
-            for query, (near, far) in zip(queries["asked"], found):
-                named = sorted((d, i) for n, d in zip(near, far) for i in ids[n])
-                out.extend((query, i, d) for d, i in named[: k + 1])
-        return pd.DataFrame(out, columns=["asked", "id", "score"])
 
     def block(column: str, n: int) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
@@ -178,12 +179,32 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "ve
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    index = distinct.select("vector", "ids", block("vector", vector_blocks).alias("v"), every(query_blocks).alias("q"))
-    queries = asked.select("vector", "asked", every(vector_blocks).alias("v"), block("vector", query_blocks).alias("q"))
-    found = index.groupBy("v", "q").cogroup(queries.groupBy("v", "q")).applyInPandas(search, "asked long, id long, score double")
-
-    best = Window.partitionBy("asked").orderBy("score", "id")
-    merged = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1).drop("rank")
+    def search(asked: DataFrame, find: Callable) -> DataFrame:
+        """The ``k + 1`` nearest ids that ``find`` has for each query, itself included, over all blocks."""
+
+        def search_pair(key: tuple, index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+            out = []
+            if len(index) and len(queries):
+                rows, ids = np.array(index["vector"].tolist()), index["ids"].tolist()
+                first = np.array([i[0] for i in ids])
+                found = find(rows, first, np.array(queries["vector"].tolist()), k + 1)
+                for query, (near, far) in zip(queries["asked"], found):
+                    named = sorted((d, i) for n, d in zip(near, far) for i in ids[n])
+                    out.extend((query, i, d) for d, i in named[: k + 1])
+            return pd.DataFrame(out, columns=["asked", "id", "score"])
+
+        query_blocks = -(-asked.count() // BLOCK_QUERIES) or 1
+        index = distinct.select("vector", "ids", block("vector", vector_blocks).alias("v"), every(query_blocks).alias("q"))
+        queries = asked.select("vector", "asked", every(vector_blocks).alias("v"), block("vector", query_blocks).alias("q"))
+        found = index.groupBy("v", "q").cogroup(queries.groupBy("v", "q")).applyInPandas(search_pair, "asked long, id long, score double")
+        best = Window.partitionBy("asked").orderBy("score", "id")
+        return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1).drop("rank")
+
+    merged = saved(search(asked, partial(search_block, hashes=hashes)), "neighbours")
+    enough = merged.groupBy("asked").count().where(F.col("count") > k)
+    isolated = saved(asked.join(enough, "asked", "left_anti"), "isolated-queries")
+    if not isolated.isEmpty():
+        merged = merged.join(isolated, "asked", "left_anti").unionByName(search(isolated, search_all))
     each = usable.where("asks").select("vector", F.col("id").alias("query_id")).distinct().join(asked, "vector").drop("vector")
     ranked = Window.partitionBy("query_id").orderBy("score", "id")
     return (

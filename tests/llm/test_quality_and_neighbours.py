@@ -96,6 +96,18 @@ def test_neighbours(spark):
     assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == 300] == [5, *range(301, 310)]
 
 
+def test_isolated_queries_find_all_their_neighbours(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((600, 16))
+    vectors[::50] *= 40  # far from all others
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest(df, F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    far = {q: ((vectors - vectors[q]) ** 2).sum(axis=1) for q in range(0, 600, 50)}
+    assert found == {q: [i for i in np.argsort(far[q]) if i != q][:10] for q in far}
+
+
 def test_few_or_no_vectors(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 2.0])], "vec_id long, embedding array<double>")
     assert [(r.query_id, r.rank, r.vec_id) for r in nearest(df, F.col("vec_id") == 1).collect()] == [(1, 1, 2), (1, 2, 3)]

@@ -1,6 +1,7 @@
 """URL filters, licence scans and tool calls on small tables."""
 
 import json
+import random
 import re
 from collections import Counter
 
@@ -66,10 +67,31 @@ def test_licences(spark):
     docs = spark.createDataFrame([(min(i, 7) if i != 8 else None, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, licence string")
     found = sorted((-1 if r.doc_id is None else r.doc_id, r.licence, round(r.dice, 2)) for r in find_licences(docs).collect())
     notice = dict(LICENCE_TEXTS[i] for i in range(len(LICENCE_TEXTS)) if "redistribute it and" in LICENCE_TEXTS[i][1])["GPL-3.0"]
-    assert found == [(-1, "GPL-3.0", round(dice(texts[8], notice), 2)), (0, "Apache-2.0", 1.0), (2, "all rights reserved", 1.0), (6, "all rights reserved", 1.0), (7, "all rights reserved", 1.0)]
+    assert found == [(-1, "GPL-3.0", round(dice(texts[8], notice), 2)), (0, "Apache-2.0", 1.0), (1, "MIT", 1.0), (2, "all rights reserved", 1.0), (6, "all rights reserved", 1.0), (7, "all rights reserved", 1.0)]
     assert find_licences(docs.limit(0)).count() == 0
 
 
+def test_licences_within_longer_documents(spark):
+    around = "\n\n".join(f"Paragraph {i} says something else, of no licence at all." for i in range(200))
+    texts = [(name, text) for name, text in LICENCE_TEXTS if len(text) > 300] + [("all rights reserved", "Copyright 2020 X. All rights reserved. Printed in Y.")]
+    docs = spark.createDataFrame([(i, f"{around}\n{text}\n{around}") for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.licence): r.dice for r in find_licences(docs).collect()}
+    assert {name for name, _ in texts} >= {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"}
+    assert [found.get((i, name)) for i, (name, _) in enumerate(texts)] == [1.0] * len(texts)
+
+
+def test_runs_are_compared_like_by_brute_force(spark):
+    rng = random.Random(7)
+    licence = "a b a b c d a b e f c d"
+    texts = [" ".join(rng.choices("abcdefgh", k=6) + [w for w in licence.split() if rng.random() < 0.9] + rng.choices("abcdefgh", k=6)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    best = {}
+    for i, words in enumerate(t.split() for t in texts):
+        best[i] = max(dice(" ".join(words[a:b]), licence) for a in range(len(words)) for b in range(a + 2, len(words) + 1))
+    found = {r.doc_id: round(r.dice, 9) for r in find_licences(docs, [("L", licence)]).collect()}
+    assert found and found == {i: round(d, 9) for i, d in best.items() if d >= 0.8}
+
+
 def call(name, arguments, id="c1", after=None):
     return json.dumps({"tool_calls": [{"id": id, "name": name, "arguments": arguments, "after": after}]})
 

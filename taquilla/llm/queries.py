@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taquilla.llm import (
-    bpe, licences, line_dedup, neighbours, packing, quality_classifier, quality_rules, simhash, url_filters,
+    bpe, licences, line_dedup, neighbours, packing, quality_classifier, quality_rules, simhash, substring_dedup, url_filters,
 )
 from taquilla.llm.statistics import COUNTS
 
@@ -100,3 +100,10 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a checksum of the words that stay."""
+    left = substring_dedup.drop_repeated_words(_table(spark, folder, "documents").select("doc_id", "text"), window=20)
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

@@ -28,12 +28,11 @@ ROUNDS = 4
 #: Words below which a symbol says too little to be counted.
 COUNTED_WORDS = 3
 #: Text that a task compresses at once, in bytes, if single texts are not longer.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 300_000
 #: Stands between texts. No word has this name.
 GAP = np.uint64(0)
 WORD_AND_SPACE = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
-DOC = ["_known", "_id"]
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -143,76 +142,96 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield batch.slice(start, end - start)
 
 
-def _rows(places: pa.RecordBatch, at: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """The ids of the texts that ``at`` counts, with more columns."""
-    ids = {c: places[c].take(pa.array(at)) for c in (*DOC, "_copy")}
-    return pa.RecordBatch.from_pydict({**{k: pa.array(v) for k, v in columns.items()}, **ids})
+# A place is one number: which of the rows with its id, and the word there.
+ROW = 2**31
+
+
+def _rows(part: pa.RecordBatch, text: np.ndarray, word: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """The id of each entry's text and its place, with more columns."""
+    place = part["_copy"].to_numpy()[text] * ROW + word
+    return pa.RecordBatch.from_pydict({**{k: pa.array(v) for k, v in columns.items()}, "_id": part["_id"].take(pa.array(text)), "place": pa.array(place)})
+
+
+def _places(part: pa.RecordBatch, column: str, begin: np.ndarray, unit: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Where in the texts the places of a list column lie, with what remains of each by ``unit``."""
+    text = pc.list_parent_indices(part[column]).to_numpy()
+    place, rest = np.divmod(part[column].flatten().to_numpy(), unit)
+    copy, word = np.divmod(place, ROW)
+    own = copy == part["_copy"].to_numpy()[text]
+    return begin[text[own]] + word[own], rest[own]
 
 
 def _counted_symbols(window: int) -> Callable:
+    """Each symbol with the first window that its context lies in, and by how many more windows hold it."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
-            words, begin, _ = named_words(part["_text"])
+            words, begin, sizes = named_words(part["_text"])
             s = compress(words)
-            s = Symbols(*(x[(s.name != GAP) & (s.high - s.low <= window) & (s.end - s.start >= COUNTED_WORDS)] for x in s))
             text = np.searchsorted(begin, s.start, "right") - 1
-            first = np.maximum(s.high - window - begin[text], 0)
-            yield _rows(part, text, symbol=s.name.view(np.int64), first=first.astype(np.int32), last=(s.low - begin[text]).astype(np.int32))
+            within = (s.low >= begin[text]) & (s.high <= (begin + sizes)[text])
+            counted = within & (s.high - s.low <= window) & (s.end - s.start >= COUNTED_WORDS)
+            s, text = Symbols(*(x[counted] for x in s)), text[counted]
+            first = np.maximum(s.high - window, begin[text])
+            rows = _rows(part, text, first - begin[text], symbol=s.name.view(np.int64))
+            place = pa.array(rows["place"].to_numpy() * window + s.low - first)
+            yield rows.set_column(rows.schema.get_field_index("place"), "place", place)
 
     return run
 
 
 def _open_windows(part: pa.RecordBatch, begin: np.ndarray, sizes: np.ndarray, length: int, window: int) -> np.ndarray:
     """For each word, whether the window that starts there may repeat."""
-    change = np.zeros(length + 1, np.int64)
+    whole, settled = np.zeros((2, length + 1), np.int64)
     long = np.flatnonzero(sizes >= window)
-    change[begin[long]] += 1
-    change[begin[long] + sizes[long] - window + 1] -= 1
-    is_open = np.cumsum(change)[:length] > 0
-    text, first, last = _entries(part, "settled", "first", "last")
-    change[:] = 0
-    np.add.at(change, begin[text] + first, 1)
-    np.add.at(change, begin[text] + last + 1, -1)
-    return is_open & (np.cumsum(change)[:length] == 0)
-
-
-def _entries(part: pa.RecordBatch, column: str, *fields: str) -> tuple[np.ndarray, ...]:
-    """The text that each entry of a list column belongs to, and the entry's fields."""
-    lists = part[column]
-    text = pc.list_parent_indices(lists).to_numpy()
-    entries = lists.flatten()
-    own = entries.field("_copy").to_numpy() == part["_copy"].to_numpy()[text]
-    return text[own], *(entries.field(f).to_numpy()[own].astype(np.int64) for f in fields)
+    whole[begin[long]] += 1
+    whole[begin[long] + sizes[long] - window + 1] -= 1
+    first, more = _places(part, "settled", begin, window)
+    np.add.at(settled, first, 1)
+    np.add.at(settled, first + more + 1, -1)
+    return ((np.cumsum(whole) > 0) & (np.cumsum(settled) == 0))[:-1]
 
 
 def _compared_windows(window: int) -> Callable:
+    """Each open window's name and its first place among the rows with one id."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_id, known = None, np.zeros(0, np.uint64)
         for part in _slices(batches):
             words, begin, sizes = named_words(part["_text"])
             at = np.flatnonzero(_open_windows(part, begin, sizes, len(words), window))
-            name, check = np.zeros((2, len(at)), np.uint64)
+            name = np.zeros(len(at), np.uint64)
             for i in range(window):
-                word = words[at + i]
-                name, check = _mixed(name + word), check * np.uint64(0x9E3779B97F4A7C15) + word
+                name = _mixed(name + words[at + i])
             text = np.searchsorted(begin, at, "right") - 1
-            check = (_mixed(check) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            yield _rows(part, text, name=name.view(np.int64), check=check, start=(at - begin[text]).astype(np.int32))
+            ids = part["_id"].dictionary_encode()
+            of_id = ids.indices.to_numpy().astype(np.uint64)
+            # rows with one id stand together, though maybe not in one slice
+            first_id, end_id = ids.dictionary[0].as_py(), ids.dictionary[-1].as_py()
+            fresh = ~((of_id[text] == 0) & np.isin(name, known)) if first_id == last_id else np.ones(len(at), bool)
+            ended = name[of_id[text] == of_id[-1]]
+            known = np.union1d(known, ended) if first_id == last_id == end_id else ended
+            last_id = end_id
+            _, kept = np.unique(_mixed(name[fresh]) ^ of_id[text[fresh]], return_index=True)
+            kept = np.flatnonzero(fresh)[kept]
+            yield _rows(part, text[kept], at[kept] - begin[text[kept]], name=name[kept].view(np.int64))
 
     return run
 
 
 def _shortened(window: int, columns: list[str]) -> Callable:
+    """The texts without the words of open windows that are not the first of their name."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
             words, begin, sizes = named_words(part["_text"])
             repeats = _open_windows(part, begin, sizes, len(words), window)
-            text, start = _entries(part, "firsts", "start")
-            repeats[begin[text] + start] = False
-            change = np.zeros(len(words) + 1, np.int64)
-            change[:-1] += repeats
-            change[window:] -= repeats[: len(words) + 1 - window]
-            goes = np.cumsum(change)[:-1] > 0
-            removed = np.add.reduceat(goes, begin, dtype=np.int64) if len(begin) else sizes
+            repeats[_places(part, "firsts", begin)[0]] = False
+            change = np.zeros(len(words) + window, np.int64)
+            change[: len(words)] += repeats
+            change[window:] -= repeats
+            goes = np.cumsum(change)[: len(words)] > 0
+            removed = np.add.reduceat(goes, begin, dtype=np.int64)
             texts = part["_text"].to_pylist()
             for i in np.flatnonzero(removed):
                 data = texts[i].encode()
@@ -234,32 +253,33 @@ def drop_repeated_words(docs: DataFrame, window: int = 20, id_col: str = "doc_id
     goes with it; all else stays as written. Adds ``n_words`` and ``n_removed``,
     in place of columns called so.
 
-    All rows stay. A null text stays null and has no words. Null ids sort
-    first. Rows with equal ids are documents of their own, in the order of
-    their texts, so of a repeated row all but the first lose every word, if they
-    have ``window`` words.
+    All rows stay. A null text stays null and has no words. Rows with equal
+    ids are documents of their own, in the order of their texts, so of a repeated
+    row all but the first lose every word, if they have ``window`` words. Ids are
+    whole numbers or strings; null counts as the smallest whole number or the
+    empty string.
     """
     others = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed", text_col.lower())]
-    id_type = docs.schema[id_col].dataType
+    id_type = docs.schema[id_col].dataType.simpleString()
+    smallest = F.lit("") if id_type == "string" else F.lit(-(2**63))
+    key_type = "string" if id_type == "string" else "long"
     texts = docs.select(
-        F.col(id_col).isNotNull().alias("_known"), F.coalesce(id_col, F.lit(0).cast(id_type)).alias("_id"), F.col(text_col).alias("_text"),
+        F.coalesce(F.col(id_col).cast(key_type), smallest).alias("_id"), F.col(text_col).alias("_text"),
         *[F.col(c).alias(f"_{i}") for i, c in enumerate(others)],
-    ).withColumn("_copy", F.row_number().over(Window.partitionBy(*DOC).orderBy("_text")))
-    place = f"_known boolean, _id {id_type.simpleString()}, _copy int"
-
-    def by_document(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        return rows.groupBy(*DOC).agg(F.collect_list(F.struct("_copy", *columns)).alias(name))
-
-    symbols = texts.mapInArrow(_counted_symbols(window), f"symbol long, first int, last int, {place}")
-    # the smallest values of a symbol with one place are that place
-    single = symbols.groupBy("symbol").agg(F.count("*").alias("places"), *[F.min(c).alias(c) for c in (*DOC, "_copy", "first", "last")]).where("places = 1")
-    none = F.array().cast("array<struct<_copy:int,first:int,last:int>>")
-    judged = texts.join(by_document(single, "settled", "first", "last"), DOC, "left").withColumn("settled", F.coalesce("settled", none))
-
-    windows = judged.mapInArrow(_compared_windows(window), f"name long, check int, start int, {place}")
-    first = windows.groupBy("name", "check").agg(F.min(F.struct(*DOC, "_copy", "start")).alias("first")).select("first.*")
-    none = F.array().cast("array<struct<_copy:int,start:int>>")
-    complete = judged.join(by_document(first, "firsts", "start"), DOC, "left").withColumn("firsts", F.coalesce("firsts", none))
+    ).withColumn("_copy", F.row_number().over(Window.partitionBy("_id").orderBy("_text")).cast("long") - 1)
+
+    def with_places(rows: DataFrame, places: DataFrame, name: str) -> DataFrame:
+        """All rows, which are never shuffled again, with the places found for their id."""
+        gathered = places.groupBy("_id").agg(F.collect_list("place").alias(name))
+        return rows.join(gathered, "_id", "left").withColumn(name, F.coalesce(name, F.array().cast("array<long>")))
+
+    # the smallest id and place of a symbol that stands once are those it has
+    symbols = texts.mapInArrow(_counted_symbols(window), f"symbol long, _id {key_type}, place long")
+    once = symbols.groupBy("symbol").agg(F.count("*").alias("n"), F.min("_id").alias("_id"), F.min("place").alias("place")).where("n = 1")
+    judged = with_places(texts, once, "settled")
+    windows = judged.mapInArrow(_compared_windows(window), f"name long, _id {key_type}, place long")
+    first = windows.groupBy("name").agg(F.min_by("place", "_id").alias("place"), F.min("_id").alias("_id"))
+    complete = with_places(judged, first, "firsts")
 
     columns = ["_text", *[f"_{i}" for i in range(len(others))], "n_words", "n_removed"]
     types = {f.name: f.dataType.simpleString() for f in texts.schema} | {"n_words": "long", "n_removed": "long"}

@@ -17,7 +17,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -46,17 +45,21 @@ def join_halves(left: list[int], right: list[int], tokenizer: Tokenizer, window:
         window *= 2
 
 
-def encode(text: Column, tokenizer: str) -> Column:
-    """The token ids of each text, which has no long part without a split point."""
+def encode(text: Column, tokenizer: str, decoded: bool = False) -> Column:
+    """The token ids of each text, which has no long part without a split point.
+
+    With ``decoded``, a struct of these ids and the ``text`` that they stand for.
+    """
 
     def ids_of(texts: pa.Array) -> pa.Array:
         encoder = text_encoder(tokenizer)
-        packed = [encoder.packed(t) for t in texts.to_pylist()]
+        packed = [encoder.packed(t.as_py()) for t in texts]
         ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
-        ids = np.frombuffer(b"".join(packed), dtype=ID).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+        back = pa.array((encoder.text(np.frombuffer(ids, ID).tolist()) for ids in packed), pa.string(), size=len(packed)) if decoded else None
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), ID).view(np.int32)))
+        return pa.StructArray.from_arrays([ids, back], ["ids", "text"]) if decoded else ids
 
-    return F.arrow_udf(ids_of, "array<int>")(text)
+    return F.arrow_udf(ids_of, "struct<ids: array<int>, text: string>" if decoded else "array<int>")(text)
 
 
 def decode(ids: Column, tokenizer: str) -> Column:
@@ -64,31 +67,33 @@ def decode(ids: Column, tokenizer: str) -> Column:
 
     def text_of(arrays: pa.Array) -> pa.Array:
         encoder = text_encoder(tokenizer)
-        every, at, texts = arrays.flatten().to_numpy(zero_copy_only=False).tolist(), 0, []
-        for n in pc.list_value_length(arrays).to_pylist():
-            texts.append(None if n is None else encoder.text(every[at : at + n]))
-            at += n or 0
-        return pa.array(texts, pa.string())
+        return pa.array((encoder.text(a.as_py()) if a.is_valid else None for a in arrays), pa.string(), size=len(arrays))
 
     return F.arrow_udf(text_of, "string")(ids)
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str = "token_ids", leaf_chars: int = LEAF_CHARS) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str = "token_ids", leaf_chars: int = LEAF_CHARS, decoded_col: str | None = None
+) -> DataFrame:
     """``docs`` with the token ids of every whole text, as the tokenizer alone gives them.
 
     ``tokenizer`` is the path of a byte-level BPE tokenizer file that workers
     can read. Special tokens written in a text become their ids; none are
     added. Null and empty texts have no ids (an empty array). All rows and
-    columns stay; a column called ``ids_col`` is replaced.
+    columns stay; a column called ``ids_col`` is replaced. ``decoded_col`` names a
+    column for the text that the ids stand for, if it is wanted too.
     """
-    columns = [c for c in docs.columns if c.lower() != ids_col.lower()]
+    columns = [c for c in docs.columns if c.lower() not in (ids_col.lower(), (decoded_col or ids_col).lower())]
     unsplit = F.coalesce(F.col(text_col).rlike(rf"(?<!\S)\S{{{leaf_chars}}}|(?<!\s)\s{{{leaf_chars}}}"), F.lit(False))
-    direct = docs.where(~unsplit).select(*columns, encode(F.col(text_col), tokenizer).alias(ids_col))
+    direct = docs.where(~unsplit).select(*columns, encode(F.col(text_col), tokenizer, decoded=bool(decoded_col)).alias(ids_col))
+    if decoded_col:
+        direct = direct.select(*columns, F.col(ids_col)["ids"].alias(ids_col), F.col(ids_col)["text"].alias(decoded_col))
     rows = saved(docs.where(unsplit).select(F.struct(*columns).alias("row"), F.monotonically_increasing_id().alias("key")), "unsplit-texts")
     if rows.isEmpty():
         return direct
     ids = encode_unsplit(rows.select("key", F.col("row").getField(text_col).alias("text")), tokenizer, leaf_chars)
-    return direct.unionByName(rows.join(ids, "key").select("row.*", F.col("ids").alias(ids_col)))
+    joined = rows.join(ids, "key").select("row.*", F.col("ids").alias(ids_col))
+    return direct.unionByName(joined.withColumn(decoded_col, decode(F.col(ids_col), tokenizer)) if decoded_col else joined)
 
 
 def encode_unsplit(texts: DataFrame, tokenizer: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:

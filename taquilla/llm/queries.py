@@ -93,9 +93,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens each document has, and checksums of its ids and of the text they decode to."""
     path = tokenizer_file("byte_bpe_50k.json")
-    encoded = bpe.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), path)
-    decoded = encoded.select("doc_id", "token_ids", bpe.decode(F.col("token_ids"), path).alias("decoded"))
-    return decoded.select(
+    encoded = bpe.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), path, decoded_col="decoded")
+    return encoded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

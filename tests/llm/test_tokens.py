@@ -14,6 +14,7 @@ from taquilla.llm.tokens import text_encoder
 TEXTS = [
     None, "", " ", "a", "It's  fine,\tisn't it?\r\n\n  Yes.\n", "x <|endoftext|> y<|endoftext|>", "naïve Été 12,345 … ,.;", "a  b   c", "Σς ΟΔΟΣ.",
     "\x1c a\x1db", "漢字かな交じり文、テスト。", "é, é.", "🙂🙂 👩‍👩‍👧", "word, " * 3000, "ends in space  ", "I. a.b.c, d,,e..", "İstanbul, ǅ.",
+    "THE the The\nthe\t\tTHE! (the) the's THE'S ÉTÉ$ été&% m², x_y_ don't. DON'T' e\u0301. E\u0301! ÀÉ ß ẞ SS", "a<|endoftext|>, b!<|endoftext|>",
 ]
 
 
@@ -28,7 +29,7 @@ def test_encoding_and_decoding_equal_the_library(spark):
     docs = spark.createDataFrame([(i, t, 3) for i, t in enumerate(texts)], "doc_id long, text string, token_ids int")
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         known = text_encoder(path(name)).tokenizer
-        rows = encode_texts(docs, path(name), leaf_chars=256).withColumn("back", decode(F.col("token_ids"), path(name))).orderBy("doc_id").collect()
+        rows = encode_texts(docs, path(name), leaf_chars=256, decoded_col="back").orderBy("doc_id").collect()
         wanted = [known.encode(t or "", add_special_tokens=False).ids for t in texts]
         for r, ids in zip(rows, wanted, strict=True):
             assert r.token_ids == ids, (name, r.text[:50])

@@ -35,13 +35,13 @@ def load_time() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
 
-def stage_wide(raw: DataFrame, when: dt.datetime, file_column: str = "archivo") -> DataFrame:
+def stage_wide(raw: DataFrame, when: dt.datetime, file_column: str = "archivo", also: Sequence[str] = ()) -> DataFrame:
     """Wide records cleaned and typed as the wide staging table holds them.
 
-    Keeps ``id_entrega`` for auditing; :func:`staging_columns` drops it.
+    Keeps ``id_entrega`` for auditing, and the columns in ``also``; :func:`staging_columns` drops them.
     Empty and repeated records stay (those cleaning steps are off by default).
     """
-    keep = [*(["id_entrega"] if "id_entrega" in raw.columns else []), *STAGED_TEXT.values()]
+    keep = [*(["id_entrega"] if "id_entrega" in raw.columns else []), *also, *STAGED_TEXT.values()]
     typed = cleaning.clean_table(
         spread(raw).withColumns({t: clean_text(c) for c, t in STAGED_TEXT.items()}), file_column=file_column, load_time=when, kinds=WIDE_KINDS, keep=keep,
         options=cleaning.CleanOptions(normalize_columns=False, drop_duplicate_columns=False, apply_rules=False),
@@ -147,7 +147,7 @@ def clean_keyed(raw: DataFrame, when: dt.datetime) -> DataFrame:
     )
 
 
-def existing_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def existing_table(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None before its first append."""
     try:
         return (spark.read.schema(schema) if schema else spark.read).parquet(path)

@@ -386,14 +386,14 @@ def resolve_keys(sales: DataFrame, star: Star) -> DataFrame:
     })
 
 
-def loaded_sales(fact: DataFrame, candidates: DataFrame) -> DataFrame:
+def loaded_sales(star: Star, candidates: DataFrame) -> DataFrame:
     """Distinct fact 7-tuples that also occur among ``candidates``.
 
     Only the dates between the candidates' first and last are read from the fact.
     """
     keys = candidates.select(*FACT_MATCH).distinct()
     first, last = candidates.agg(F.min("id_fecha"), F.max("id_fecha")).first()
-    f = fact.where(F.col("id_fecha").between(first or 0, last or 0)).select(
+    f = star.fact_between(first or 0, last or 0).select(
         *[F.col(c).cast("bigint") if c.startswith("id_") else F.col(c) for c in FACT_MATCH[:5]],
         F.col("boletos_vendidos").cast("int"), F.col("precio_boleto").cast("decimal(10,2)"),
     )
@@ -426,7 +426,7 @@ def sale_outcomes(sales: DataFrame, star: Star, d: Deltas | None = None) -> Data
     ok = df.where(F.col("_reason").isNull())
     # Resolved once: it feeds both the already-loaded probe and the result.
     resolved = saved(resolve_keys(ok, ext), "resolved")
-    loaded = loaded_sales(star.fact, resolved).withColumn("_loaded", F.lit(True))
+    loaded = loaded_sales(star, resolved).withColumn("_loaded", F.lit(True))
     resolved = resolved.join(loaded, list(FACT_MATCH), "left").withColumn(
         "motivo", F.when(F.col("_loaded"), F.lit("ya_cargado"))
     ).drop("_loaded", "_reason")

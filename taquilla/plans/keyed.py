@@ -48,7 +48,7 @@ def keyed_outcomes(raw: DataFrame, star: Star) -> DataFrame:
     for column, reason in (("fecha", "fecha_invalida"), ("boletos_vendidos", "boletos_invalidos"), ("precio_boleto", "precio_invalido")):
         reasons.append(F.when(F.col(column).isNull(), F.lit(reason)))
     sales = saved(sales.withColumn("motivo", F.coalesce(*reasons)).drop(*[f"_{k[0]}" for k in KNOWN]), "keyed")
-    loaded = W.loaded_sales(star.fact, sales.where("motivo is null")).withColumn("_loaded", F.lit(True))
+    loaded = W.loaded_sales(star, sales.where("motivo is null")).withColumn("_loaded", F.lit(True))
     return sales.join(loaded, list(W.FACT_MATCH), "left").withColumn(
         "motivo", F.coalesce("motivo", F.when(F.col("_loaded"), F.lit("ya_cargado")))
     ).drop("_loaded")
@@ -82,8 +82,7 @@ def load_keyed_sales_into_star(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows that the keyed sales files add to the star."""
     store = StarStore.open(spark, f"{new_run_dir(spark, 'keyed-star')}/star", base=folder)
     load_keyed_into_star(store, read_table(spark, folder, "ventas_claves"))
-    added = store.folders(FACT)
-    return spark.read.parquet(*added) if added else store.read(FACT).limit(0)
+    return store.read(FACT, base=False)
 
 
 # The ids, tickets, price and revenue of the fact rows that keyed sales files add.

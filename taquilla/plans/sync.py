@@ -63,7 +63,7 @@ def write_pending(df: DataFrame, path: str, table: str) -> tuple[int, int, int |
 
     The numbers are observed while the rows are written, so validation
     costs no extra pass. Long texts are kept as they are; the row audit of a
-    stored star reports them.
+    stored star reports them. Fact rows are kept by year of showing.
     """
     obs = Observation(f"pending_{table}")
     typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAR_SCHEMAS[table].fields])
@@ -71,7 +71,10 @@ def write_pending(df: DataFrame, path: str, table: str) -> tuple[int, int, int |
         obs, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.size(F.filter(violation_list(typed, table), lambda v: ~v.startswith("largo:")))), F.lit(0)).alias("bad"),
         F.max(STAR_SCHEMAS[table].fields[0].name).alias("last"),
     )
-    checked.write.parquet(path)
+    if table == FACT:
+        checked.withColumn("anio", (F.col("id_fecha") / 10000).cast("int")).write.partitionBy("anio").parquet(path)
+    else:
+        checked.write.parquet(path)
     return int(obs.get["rows"]), int(obs.get["bad"]), obs.get["last"]
 
 

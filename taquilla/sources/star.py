@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taquilla.schema import STAR_SCHEMAS, STAR_TABLES
@@ -19,14 +21,16 @@ class Star:
 
     Tables may be given as DataFrames or as zero-argument functions that
     build them; a function runs on first use only, so a job that needs three
-    tables never lists or reads the other three.
+    tables never lists or reads the other three. ``between`` finds the fact rows
+    between two date ids, and maybe others, where that reads less than the whole table.
     """
 
-    def __init__(self, **tables):
+    def __init__(self, between: Callable[[int, int], DataFrame] | None = None, **tables):
         missing = set(STAR_TABLES) - set(tables)
         if missing:
             raise ValueError(f"missing star tables: {sorted(missing)}")
         self._tables = dict(tables)
+        self._between = between
 
     def table(self, name: str) -> DataFrame:
         t = self._tables[name]
@@ -43,8 +47,14 @@ class Star:
     def fact(self) -> DataFrame:
         return self.table("fact_ventas_boletos")
 
+    def fact_between(self, first: int, last: int) -> DataFrame:
+        """The fact rows from one ``id_fecha`` to another."""
+        rows = self._between(first, last) if self._between else self.fact
+        return rows.where(F.col("id_fecha").between(first, last))
+
     def with_tables(self, **tables: DataFrame) -> "Star":
-        return Star(**{**self._tables, **tables})
+        between = None if "fact_ventas_boletos" in tables else self._between
+        return Star(between=between, **{**self._tables, **tables})
 
     def __repr__(self) -> str:
         return f"Star({', '.join(STAR_TABLES)})"

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taquilla.session import saved
+
 DOC = ["_id", "_version"]
 
 
@@ -56,15 +58,21 @@ def repeated_runs(lines: DataFrame, min_words: int) -> DataFrame:
     """Runs of lines (``first`` to ``last``) that repeat an earlier passage.
 
     Earlier means a smaller document id, or further up in the same document.
-    Each run is as long as its repeated passages reach.
+    Each run is as long as its repeated passages reach, less the lines of the first
+    copy where the two overlap.
     """
     found = passages(lines, min_words)
     place = F.struct(*DOC, "print_pos")
     shared = found.groupBy("print").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("print")
-    candidates = found.join(shared, "print", "left_semi")
-    start = F.struct(*DOC, "pos")
-    origins = candidates.groupBy("passage").agg(F.min(start).alias("origin"), F.max(start).alias("end")).where("origin != end")
-    later = candidates.join(origins.drop("end"), "passage").where(start > F.col("origin")).select(*DOC, "pos", "last")
+    # both written down, so that Spark can split the join at a passage that stands in very many places
+    candidates = saved(found.join(shared, "print", "left_semi").select(*DOC, "pos", "last", "passage"), "passages")
+    place = F.struct(*DOC, "pos", "last")
+    origins = saved(candidates.groupBy("passage").agg(F.min(place).alias("origin"), F.max(place).alias("end")).where("origin != end").drop("end"), "first-places")
+    overlaps = (F.struct(*DOC) == F.struct("origin._id", "origin._version")) & (F.col("pos") <= F.col("origin.last"))
+    later = (
+        candidates.join(origins, "passage").where(place > F.col("origin"))
+        .select(*DOC, F.when(overlaps, F.col("origin.last") + 1).otherwise(F.col("pos")).alias("pos"), "last").where("pos <= last")
+    )
 
     in_order = Window.partitionBy(*DOC).orderBy("pos", "last")
     reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -84,7 +92,8 @@ def drop_repeated_lines(
 
     A line goes if it lies in a run of lines with at least ``min_words`` words
     that also stands at an earlier place: in a document with a smaller id, or
-    further up in the same document. The first copy stays whole. Lines compare
+    further up in the same document. The first copy of each such run of
+    ``min_words`` words stays, also where the next one overlaps it. Lines compare
     without white space at their ends; blank lines neither break a run nor
     count, and those inside a removed run go with it.
 

@@ -10,8 +10,8 @@ from taquilla.session import saved
 CALL = ["conv_id", "call_id"]
 #: One use of an identifier: the turn that calls with it, and which of that turn's calls with it.
 USE = [*CALL, "asked", "nth"]
-#: An assistant's message that calls tools.
-CALLS = "struct<tool_calls: array<struct<id: string, name: string, arguments: string, after: string>>>"
+#: An assistant's message that calls tools, maybe with words beside the calls.
+CALLS = "struct<content: string, tool_calls: array<struct<id: string, name: string, arguments: string, after: string>>>"
 #: A tool's answer.
 ANSWER = "struct<tool_call_id: string, content: string>"
 
@@ -38,6 +38,12 @@ def plain_messages(messages: DataFrame) -> DataFrame:
     return messages.where(~F.coalesce(calls, F.lit(False)) & ~F.coalesce(answers, F.lit(False)))
 
 
+def words_beside_calls(messages: DataFrame) -> DataFrame:
+    """What the assistant says in messages that also call tools, as plain messages."""
+    said = messages.where("role = 'assistant'").withColumn("said", F.from_json("text", CALLS))
+    return said.where("size(said.tool_calls) > 0 and said.content != ''").withColumn("text", F.col("said.content")).drop("said")
+
+
 def call_depths(calls: DataFrame) -> DataFrame:
     """``depth`` of each call: how many others, one after another, it waits for.
 
@@ -125,15 +131,16 @@ def format_tool_use(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     """Whole chats as canonical JSON: a row for each tool call with its result, and one for each plain message.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``. A call message is
-    ``{"tool_calls": [{"id", "name", "arguments", "after"}]}``, where ``after`` may
-    name the call whose result it uses; an answer is ``{"tool_call_id",
+    ``{"content", "tool_calls": [{"id", "name", "arguments", "after"}]}``, where
+    ``after`` may name the call whose result it uses; an answer is ``{"tool_call_id",
     "content"}``. ``schemas`` has a row for each ``tool`` and ``parameter`` with
     its JSON ``type`` and whether it is ``required``.
 
     Rows are in order of conversations and turns; a call stands at its own turn,
     with the answer's as ``result_turn``. Sorting a conversation's calls by ``depth``,
     ``turn`` and ``call_id`` puts each after those it depends on. Any other message,
-    null ones included, has its role and text in ``message_json`` and no call.
+    null ones included, has its role and text in ``message_json`` and no call, and
+    so have words that stand beside calls.
 
     Canonical JSON has sorted keys, no spaces, and numbers in their shortest form.
     ``fault`` names the first thing wrong: an identifier is missing, calls wait in a circle, the arguments don't fit
@@ -174,7 +181,7 @@ def format_tool_use(messages: DataFrame, schemas: DataFrame) -> DataFrame:
         F.when(F.col("called"), F.to_json(call)).alias("call_json"),
         F.when(F.col("result_turn").isNotNull(), F.to_json(answer)).alias("result_json"),
     )
-    plain = plain_messages(messages).select(
+    plain = plain_messages(messages).unionByName(words_beside_calls(messages)).select(
         "conv_id", "turn", F.when(F.col("role") == "tool", "no identifier").alias("fault"),
         F.to_json(F.struct(F.col("text").alias("content"), "role")).alias("message_json"),
     )

@@ -11,7 +11,10 @@ from taquilla.llm.simhash import close_pairs, near_duplicates, one_of_each_group
 
 
 def without_repeats(docs, least):
-    """From each line on, the longest run that also starts at an earlier line goes if it has ``least`` words."""
+    """From each line on, the longest run that also starts at an earlier line goes if it has ``least`` words.
+
+    If the two overlap, the earlier one's first ``least`` words stay.
+    """
     texts = [(doc_id, text.split("\n")) for doc_id, text in sorted(docs)]
     full = [[(i, x.strip()) for i, x in enumerate(lines) if x.strip()] for _, lines in texts]
     starts, gone = {}, [set() for _ in texts]
@@ -22,7 +25,12 @@ def without_repeats(docs, least):
                 while a + n < len(lines) and b + n < len(full[e]) and lines[a + n][1] == full[e][b + n][1]:
                     n += 1
                 if sum(len(x.split()) for _, x in lines[a : a + n]) >= least:
-                    gone[d].update(range(lines[a][0], lines[a + n - 1][0] + 1))
+                    kept, size = b if e == d else a, 0
+                    while e == d and size < least:
+                        size += len(lines[kept][1].split())
+                        kept += 1
+                    if max(a, kept) < a + n:
+                        gone[d].update(range(lines[max(a, kept)][0], lines[a + n - 1][0] + 1))
             starts.setdefault(line, []).append((d, a))
     return [(doc_id, "\n".join(x for i, x in enumerate(lines) if i not in g)) for (doc_id, lines), g in zip(texts, gone)]
 
@@ -33,6 +41,12 @@ def test_repeated_runs_go_to_their_last_line(spark):
     assert [r.text for r in drop_repeated_lines(docs).orderBy("doc_id").collect()] == [f"a\n{long}\n{short}\nb", f"c\n{short}\nd"]
 
 
+def test_first_copy_stays_where_copies_overlap(spark):
+    line = "word " * 25
+    docs = spark.createDataFrame([(1, "\n".join([line] * 3)), (2, f"{line}\nx"), (3, f"{line}\n{line}\ny")], "doc_id long, text string")
+    assert [r.text for r in drop_repeated_lines(docs).orderBy("doc_id").collect()] == [f"{line}\n{line}", f"{line}\nx", "y"]
+
+
 def test_repeated_lines_go_like_by_brute_force(spark):
     rng = random.Random(5)
     lines = ["one two three", "four", "five six", " five six", "seven eight nine ten", "", "x", "y z"]

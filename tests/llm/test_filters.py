@@ -100,6 +100,16 @@ def answer(id, content="done"):
     return json.dumps({"tool_call_id": id, "content": content})
 
 
+def test_words_beside_calls_stay(spark):
+    # made up for the test
+    said = json.dumps(json.loads(call("search", "{}")) | {"content": "Let me look."})
+    silent = json.dumps(json.loads(call("search", "{}", "c2")) | {"content": ""})
+    messages = spark.createDataFrame([(1, 1, "assistant", said), (1, 2, "assistant", silent)], "conv_id long, turn long, role string, text string")
+    schemas = spark.createDataFrame([], "tool string, parameter string, type string, required boolean")
+    rows = [(r.turn, r.call_id, r.message_json) for r in format_tool_use(messages, schemas).collect()]
+    assert sorted(rows, key=str) == [(1, "c1", None), (1, None, '{"content":"Let me look.","role":"assistant"}'), (2, "c2", None)]
+
+
 def test_tool_use(spark):
     # chats made up for the test
     rows = [

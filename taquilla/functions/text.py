@@ -53,12 +53,12 @@ def clean_text(c: Column | str) -> Column:
 def _accent_table() -> tuple[str, str]:
     """Composed Latin letters and their unaccented base letter.
 
-    Derived from Unicode: every letter of Latin-1 Supplement and Latin
-    Extended-A whose compatibility decomposition is one ASCII letter plus
-    combining marks.
+    Derived from Unicode: every letter from Latin-1 Supplement to Latin
+    Extended Additional, Vietnamese included, whose compatibility
+    decomposition is one ASCII letter plus combining marks.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in range(0x00C0, 0x1F00):
         ch = chr(cp)
         base = "".join(
             x for x in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(x)

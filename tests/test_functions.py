@@ -51,3 +51,9 @@ def test_match_key_ignores_case_accents_and_padding(spark):
 def test_stem(spark):
     got = _one(spark, ["ventas_2024_08_p00_00001.XLSX", "entrada/a.b.csv", "sin_extension"], stem)
     assert got == ["ventas_2024_08_p00_00001", "a.b", "sin_extension"]
+
+
+def test_keys_ignore_accents_of_all_latin_letters(spark):
+    words = ["Tiếng", "tieng", "TIẾNG ", "Tie\u0302\u0301ng"]
+    keys = spark.createDataFrame([(w,) for w in words], "w string").select(match_key("w")).distinct().collect()
+    assert [k[0] for k in keys] == ["tieng"]

@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer, decoders
 
 #: Memory for pieces, in bytes, after which a worker starts anew.
-REMEMBERED_BYTES = 200_000_000
+REMEMBERED_BYTES = 120_000_000
 #: What a remembered piece takes besides its characters and ids.
 PIECE_BYTES = 200
 #: A word and the punctuation after it.

@@ -2,8 +2,11 @@
 
 import io
 import json
+import tracemalloc
 import zipfile
 
+import pytest
+
 from taquilla.sources import files, inbox
 
 
@@ -47,8 +50,8 @@ def test_json_array_and_lines(spark, tmp_path):
     assert got == [("arr.json", "1", None), ("arr.json", "a\nb", "2"), ("lines.json", "1", None), ("lines.json", "a\nb", "2")]
 
 
-def _tiny_workbook() -> bytes:
-    sheet = (
+def _tiny_workbook(sheet: str | None = None) -> bytes:
+    sheet = sheet or (
         '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
         '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="inlineStr"><is><t>y</t></is></c></row>'
         '<row r="2"><c r="A2" t="s"><v>1</v></c></row>'
@@ -68,7 +71,7 @@ def _tiny_workbook() -> bytes:
         "<si><t>x</t></si><si><t>uno</t></si></sst>",
     }
     buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for k, v in parts.items():
             z.writestr(k, v)
     return buf.getvalue()
@@ -83,6 +86,35 @@ def test_workbooks_and_a_corrupt_one(spark, tmp_path):
     assert [r.archivo for r in failed.collect()] == ["roto.xlsx"]
 
 
+def _long_sheet(rows: int, end: str = "</sheetData></worksheet>") -> str:
+    head = '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData><row r="1"><c r="A1" t="s"><v>0</v></c></row>'
+    return head + "".join(f'<row r="{n}"><c r="A{n}"><v>{n}</v></c></row>' for n in range(2, rows + 1)) + end
+
+
+def test_a_workbook_that_breaks_off_gives_no_rows(spark, tmp_path):
+    (tmp_path / "ok.xlsx").write_bytes(_tiny_workbook(_long_sheet(12_000)))
+    # deliberately corrupted sheets for the test
+    (tmp_path / "cortado.xlsx").write_bytes(_tiny_workbook(_long_sheet(12_000, "<row")))
+    (tmp_path / "sin_texto.xlsx").write_bytes(_tiny_workbook(_long_sheet(7_000, '<row r="7001"><c t="s"><v>99</v></c></row></sheetData></worksheet>')))
+    records, failed = files.read_workbooks(spark, str(tmp_path), ["x"])
+    assert sorted(r.archivo for r in failed.collect()) == ["cortado.xlsx", "sin_texto.xlsx"]
+    assert records.select("archivo").distinct().count() == 1
+    assert sorted(int(r.x) for r in records.collect()) == list(range(2, 12_001))
+    with pytest.raises(files.NoRecords):
+        files.read_sheet(spark, str(tmp_path / "cortado.xlsx"))
+
+
+def test_memory_does_not_grow_with_a_sheet():
+    peaks = []
+    for rows in (5_000, 50_000):
+        packed = _tiny_workbook(_long_sheet(rows))
+        tracemalloc.start()
+        assert sum(1 for _ in files.first_sheet_rows(packed)) == rows
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
+
+
 def test_inbox_rules(spark):
     rows = [(1, "entrada/a.CSV", 10), (2, "entrada/respaldo/b.csv", 10), (3, "entrada/notas.txt", 5),
             (4, "entrada/viejo.xls", 7), (5, "entrada/vacío.json", 0), (6, "entrada/roto.xlsx", 9)]

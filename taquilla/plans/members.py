@@ -44,7 +44,8 @@ def merge_duplicates(store: StarStore) -> int:
     fact, tables = store.read(FACT), {}
     for table in removed:
         key = KEY[table]
-        moved = merged.where(F.col("tabla") == table).select(F.col("id").alias(key), "reemplazo")
+        # one replacement for each id, even where the dimension holds a row twice
+        moved = merged.where(F.col("tabla") == table).groupBy(F.col("id").alias(key)).agg(F.min("reemplazo").alias("reemplazo"))
         tables[table] = store.read(table).join(moved, key, "left_anti")
         fact = fact.join(moved, key, "left").withColumn(key, F.coalesce("reemplazo", key)).drop("reemplazo")
     tables[FACT] = fact

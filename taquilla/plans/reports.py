@@ -674,3 +674,35 @@ SELECT ts.tipo, COUNT(*)::BIGINT AS funciones,
 FROM fact_ventas_boletos f JOIN dim_sala s ON s.id_sala = f.id_sala JOIN dim_tipo_sala ts ON ts.id_tipo_sala = f.id_tipo_sala
 GROUP BY 1
 """
+
+OCCUPANCY_BY_THEATRE_SQL = f"""
+WITH b AS (
+  SELECT t.id_teatro, t.nombre_teatro, t.ciudad, SUM(f.boletos_vendidos)::BIGINT AS boletos, SUM(s.capacidad)::BIGINT AS aforo
+  FROM fact_ventas_boletos f JOIN dim_teatro t ON t.id_teatro = f.id_teatro JOIN dim_sala s ON s.id_sala = f.id_sala
+  GROUP BY 1, 2, 3)
+SELECT *, {_OCC.format(t="boletos", k="aforo")} AS ocupacion_pct,
+  CASE WHEN 100 * boletos >= 70 * aforo THEN '✅ Meta cumplida' ELSE '⚠️ Bajo meta' END AS estado,
+  CASE WHEN 100 * boletos >= 70 * aforo THEN '#27AE60' WHEN 100 * boletos >= 55 * aforo THEN '#F39C12' ELSE '#E74C3C' END AS color
+FROM b
+"""
+
+FILM_DEMAND_BY_GENRE_SQL = f"""
+WITH b AS (
+  SELECT p.genero, SUM(f.boletos_vendidos)::BIGINT AS boletos, SUM(s.capacidad)::BIGINT AS aforo
+  FROM fact_ventas_boletos f JOIN dim_pelicula p ON p.id_pelicula = f.id_pelicula JOIN dim_sala s ON s.id_sala = f.id_sala
+  GROUP BY 1)
+SELECT genero, boletos, (aforo * 0.70)::DECIMAL(23,2) AS aforo_meta, {_OCC.format(t="boletos", k="aforo")} AS ocupacion_pct,
+  CASE WHEN 100 * boletos >= 70 * aforo THEN '✅ Alta demanda' ELSE '⚠️ Demanda insuficiente' END AS estado
+FROM b
+"""
+
+FILM_RANK_BY_YEAR_SQL = f"""
+WITH b AS (
+  SELECT d.anio, p.titulo, SUM(f.boletos_vendidos)::BIGINT AS boletos, SUM(s.capacidad)::BIGINT AS aforo
+  FROM fact_ventas_boletos f JOIN dim_pelicula p ON p.id_pelicula = f.id_pelicula JOIN dim_sala s ON s.id_sala = f.id_sala
+  JOIN dim_fecha d ON d.id_fecha = f.id_fecha GROUP BY 1, 2)
+SELECT anio::INT AS anio, titulo, boletos, {_OCC.format(t="boletos", k="aforo")} AS ocupacion_pct,
+  CASE WHEN 100 * boletos >= 70 * aforo THEN '✅ Alta demanda' ELSE '⚠️ Demanda insuficiente' END AS estado,
+  DENSE_RANK() OVER (PARTITION BY anio ORDER BY boletos DESC)::INT AS ranking
+FROM b
+"""

@@ -25,6 +25,9 @@ CASES = [
     (reports.film_rank_by_city, reports.FILM_RANK_BY_CITY_SQL),
     (reports.top_film_by_month, reports.TOP_FILM_BY_MONTH_SQL),
     (reports.occupancy_mean_vs_pooled_by_room_type, reports.OCCUPANCY_MEAN_VS_POOLED_BY_ROOM_TYPE_SQL),
+    (reports.occupancy_by_theatre, reports.OCCUPANCY_BY_THEATRE_SQL),
+    (reports.film_demand_by_genre, reports.FILM_DEMAND_BY_GENRE_SQL),
+    (reports.film_rank_by_year, reports.FILM_RANK_BY_YEAR_SQL),
 ]
 
 

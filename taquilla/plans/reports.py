@@ -706,3 +706,14 @@ SELECT anio::INT AS anio, titulo, boletos, {_OCC.format(t="boletos", k="aforo")}
   DENSE_RANK() OVER (PARTITION BY anio ORDER BY boletos DESC)::INT AS ranking
 FROM b
 """
+
+WEEKDAY_KPIS_SQL = f"""
+WITH b AS (
+  SELECT d.dia_semana, SUM(f.boletos_vendidos)::BIGINT AS boletos, SUM(s.capacidad)::BIGINT AS aforo
+  FROM fact_ventas_boletos f JOIN dim_fecha d ON d.id_fecha = f.id_fecha JOIN dim_sala s ON s.id_sala = f.id_sala
+  GROUP BY 1)
+SELECT dia_semana, boletos::DOUBLE AS boletos_promedio, {_OCC.format(t="boletos", k="aforo")} AS ocupacion_pct,
+  CASE WHEN 100 * boletos >= 75 * aforo THEN '📈 Horario pico' ELSE '📉 Horario bajo' END AS clasificacion,
+  CASE WHEN 100 * boletos >= 75 * aforo THEN '#27AE60' WHEN 100 * boletos >= 55 * aforo THEN '#F39C12' ELSE '#E74C3C' END AS color
+FROM b
+"""

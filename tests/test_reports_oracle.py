@@ -28,6 +28,7 @@ CASES = [
     (reports.occupancy_by_theatre, reports.OCCUPANCY_BY_THEATRE_SQL),
     (reports.film_demand_by_genre, reports.FILM_DEMAND_BY_GENRE_SQL),
     (reports.film_rank_by_year, reports.FILM_RANK_BY_YEAR_SQL),
+    (reports.weekday_kpis, reports.WEEKDAY_KPIS_SQL),
 ]
 
 

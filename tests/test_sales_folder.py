@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from taquilla.plans.folder import ingest_folder
+from taquilla.plans.folder import file_heads, ingest_folder
 from taquilla.plans.sheets import load_sheets
 from taquilla.plans.store import StarStore
 from taquilla.schema import WIDE_COLUMNS
@@ -93,3 +93,10 @@ def test_json_sheet_keeps_every_key_and_nested_values(spark, tmp_path):
     (tmp_path / "none" / "x.json").write_text("[]")
     with pytest.raises(NoRecords):
         load_sheets(spark, [str(tmp_path / "none")], str(tmp_path / "staging-2"))
+
+
+def test_only_the_first_character_of_a_json_file_reaches_the_driver(spark, tmp_path):
+    (tmp_path / "a.json").write_text(' [{"ciudad": "Cali"}, {"ciudad": "Pasto"}]')
+    (tmp_path / "b.CSV").write_text("ciudad,zona\nCali,sur\n")
+    heads = file_heads(spark, [f"{tmp_path}/a.json", f"{tmp_path}/b.CSV"]).collect()
+    assert sorted(r.line for r in heads) == ["[", "ciudad,zona"]

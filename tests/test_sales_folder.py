@@ -77,6 +77,25 @@ def test_run_reports_lines_left_out(spark, tmp_path, sf0001):
     assert spark.read.parquet(f"{store.root}/_descartadas").first().linea.endswith(",extra")
 
 
+def test_files_of_a_run_are_loaded_together_in_order(spark, tmp_path, sf0001):
+    (tmp_path / "inbox").mkdir()
+    for n in range(8):
+        sale = SALE | {"boletos_vendidos": str(40 + n // 2)}
+        (tmp_path / "inbox" / f"{n}.csv").write_text(csv_text(*[sale.values()] * (n + 1)))
+    (tmp_path / "inbox" / "bad.json").write_bytes(b"\xff" * 100)
+    (tmp_path / "inbox" / "none.csv").write_text(csv_text())
+    store = StarStore.open(spark, str(tmp_path / "star"), base=sf0001)
+    jobs = spark.sparkContext.statusTracker()
+    spark.range(1).count()
+    before = max(jobs.getJobIdsForGroup())
+    found = {r.archivo: (r.estado, r.filas, r.insertadas) for r in ingest_folder(store, str(tmp_path / "inbox"), str(tmp_path / "done")).collect()}
+    assert max(jobs.getJobIdsForGroup()) - before < 150
+    # every other file repeats the sales of the one before it
+    assert found == {f"{n}.csv": ("cargado", n + 1, 0 if n % 2 else n + 1) for n in range(8)} | {"bad.json": ("fallido", 0, 0), "none.csv": ("cargado", 0, 0)}
+    assert [p.name for p in (tmp_path / "inbox").iterdir() if p.name[0] != "."] == ["bad.json"]
+    assert ingest_folder(store, str(tmp_path / "inbox"), str(tmp_path / "done")).count() == 1
+
+
 def test_json_sheet_keeps_every_key_and_nested_values(spark, tmp_path):
     rows = [{"Título": "a", "Sala": {"no": 1, "cap": None}, "Lleno": True, "Precio": 8}, {"Título": "b", "Precio": 9.5, "Lleno": False, "Nota": "true"}]
     (tmp_path / "lista.json").write_text(json.dumps(rows, indent=1))

@@ -5,8 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from taquilla.operators.kpis import kpis
-from taquilla.sources.star import Star
+from taquilla.operators.kpis import MEASURES, kpis
+from taquilla.sources.star import Star, read_star
 
 SHOWINGS = [
     # fecha, dia_semana, titulo, ciudad, tipo, capacidad, boletos, precio
@@ -112,3 +112,19 @@ def test_shuffle_path_gives_same_answers(star):
     broadcast = sorted(map(tuple, kpis(star, ms, by=by).collect()), key=repr)
     shuffled = sorted(map(tuple, kpis(star, ms, by=by, max_broadcast_bytes=0).collect()), key=repr)
     assert broadcast == shuffled
+
+
+def relations(df):
+    """The tables that a plan reads, the innermost join's first."""
+    return [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Relation [" in line]
+
+
+def test_dimensions_too_big_to_broadcast_are_joined_once(spark, sf0001):
+    report = kpis(read_star(spark, sf0001), MEASURES, by=["ciudad", "anio"], max_broadcast_bytes=0)
+    # premium revenue needs another grouping and reads the fact itself
+    assert sum("id_fact#" in table for table in relations(report)) == 1
+
+
+def test_rank_of_a_filtered_film_counts_all_titles(star):
+    rows = kpis(star, ["tickets", "film_rank", "revenue_prior_year"], by=["ciudad"], filters={"titulo": "Brisa"}).collect()
+    assert {r.ciudad: (r.tickets, r.film_rank) for r in rows} == {"Bogotá": (180, 2), "Cali": (40, 1)}

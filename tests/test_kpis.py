@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from taquilla.operators.kpis import MEASURES, kpis
+from taquilla.operators.kpis import MEASURES, kpis, star_view
 from taquilla.sources.star import Star, read_star
 
 SHOWINGS = [
@@ -128,3 +128,8 @@ def test_dimensions_too_big_to_broadcast_are_joined_once(spark, sf0001):
 def test_rank_of_a_filtered_film_counts_all_titles(star):
     rows = kpis(star, ["tickets", "film_rank", "revenue_prior_year"], by=["ciudad"], filters={"titulo": "Brisa"}).collect()
     assert {r.ciudad: (r.tickets, r.film_rank) for r in rows} == {"Bogotá": (180, 2), "Cali": (40, 1)}
+
+
+def test_view_joins_rooms_before_any_text(spark, sf0001):
+    fact, rooms, *_ = relations(star_view(read_star(spark, sf0001)))
+    assert "id_fact#" in fact and "numero_sala#" in rooms

@@ -18,14 +18,16 @@ def kpi_subtotals(star: Star) -> DataFrame:
     """One row for each place and period with sales, at all nine pairs of levels.
 
     The fact is read once and summed per theatre, month and film title; the
-    levels above are grouping sets over these sums.
+    levels above are grouping sets over these sums. A film's sales in a city are
+    kept together for that, so each task adds them up before anything is shuffled again.
     """
     grid = ["ciudad", "id_teatro", "anio", "mes"]
     rows = measure_rows(star, [*grid, "titulo", "tipo"], seats=True)
-    premium = F.when(F.col("tipo").isin(*PREMIUM_TYPES), F.col("_r")).otherwise(F.lit(0))
+    premium = F.when(F.col("tipo").isin(*PREMIUM_TYPES), F.col("_r")).otherwise(F.lit(0)).alias("premium")
+    rows = rows.select(*grid, "titulo", "_t", "_r", "_n", "_k", premium).repartition("ciudad", "titulo")
     finest = rows.groupBy(*grid, "titulo").agg(
         F.sum("_t").alias("boletos"), F.sum("_r").cast("decimal(22,2)").alias("ingresos"), F.sum("_n").alias("funciones"),
-        F.sum("_k").alias("aforo"), F.sum(premium).cast("decimal(22,2)").alias("premium"),
+        F.sum("_k").alias("aforo"), F.sum("premium").cast("decimal(22,2)").alias("premium"),
     )
     level = lambda names, otherwise: F.when(F.grouping(names[1]) == 0, names[1]).when(F.grouping(names[0]) == 0, names[0]).otherwise(otherwise)
     per_film = finest.groupingSets([[*place, *time, "titulo"] for place in PLACES.values() for time in TIMES.values()], *grid, "titulo").agg(

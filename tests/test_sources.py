@@ -1,7 +1,9 @@
 """Readers on small files written by the tests (made-up records)."""
 
+import cProfile
 import io
 import json
+import pstats
 import tracemalloc
 import zipfile
 
@@ -115,6 +117,16 @@ def test_memory_does_not_grow_with_a_sheet():
     assert peaks[1] < 1.5 * peaks[0]
 
 
+def test_reading_a_sheet_takes_few_calls_for_each_cell():
+    cells = "".join(f'<c t="inlineStr"><is><t>{i}</t></is></c>' for i in range(20))
+    rows = "".join(f'<row r="{n}">{cells}</row>' for n in range(1, 501))
+    packed = _tiny_workbook(f'<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>{rows}</sheetData></worksheet>')
+    profile = cProfile.Profile()
+    read = profile.runcall(lambda: list(files.first_sheet_rows(packed)))
+    assert read == [(n, {i: str(i) for i in range(20)}) for n in range(1, 501)]
+    assert pstats.Stats(profile).total_calls < 8 * 20 * 500
+
+
 def test_inbox_rules(spark):
     rows = [(1, "entrada/a.CSV", 10), (2, "entrada/respaldo/b.csv", 10), (3, "entrada/notas.txt", 5),
             (4, "entrada/viejo.xls", 7), (5, "entrada/vacío.json", 0), (6, "entrada/roto.xlsx", 9)]

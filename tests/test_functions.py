@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from taquilla.functions import clean_text, match_key, normalize_room_type, stem, to_date_ts, to_double, to_whole
+from taquilla.functions.text import WHITE_SPACE
 
 
 def _one(spark, values, expr):
@@ -20,6 +21,11 @@ def test_clean_text_is_idempotent(spark):
     assert once == twice
 
 
+def test_every_kind_of_outer_white_space_goes(spark):
+    values = [before + word + after for word in ("a\tb", "ñ", "~", "!") for w in WHITE_SPACE for before, after in ((w, ""), ("", w), (w, w))]
+    assert _one(spark, values, clean_text) == [word for word in ("a b", "ñ", "~", "!") for _ in range(3 * len(WHITE_SPACE))]
+
+
 def test_whole_numbers(spark):
     got = _one(spark, ["120", "120.0", "-3", "2.5", "abc", "1,5", "2147483648", None, "1e3"], to_whole)
     assert got == [120, 120, -3, None, None, None, 2147483648, None, 1000]
